@@ -346,25 +346,3 @@ UNION ALL SELECT 'human_calls', count(*) FROM human
 UNION ALL SELECT 'edges', count(*) FROM edges
 UNION ALL SELECT 'vertices', count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges)
 """
-
-# The vertex table of the full build: reconciled edges, per-number totals and
-# merged profiles.
-BUILD_CALL_GRAPH_SQL = MERGE_PROFILES_SQL.replace(REPORT_CTES, REPORT_CTES + ", merged AS (", 1) \
-    + """)
-, ends AS (
-  SELECT src AS user_mobile, true AS out, calltime_sum AS s, calltime_cnt AS c FROM edges
-  UNION ALL
-  SELECT dst, false, calltime_sum, calltime_cnt FROM edges
-),
-stats AS (
-  SELECT user_mobile, CAST(sum(s) AS BIGINT) AS calltime_sum, CAST(sum(c) AS BIGINT) AS call_cnt,
-    CAST(sum(s) FILTER (WHERE out) AS BIGINT) AS callingtime_sum,
-    CAST(sum(c) FILTER (WHERE out) AS BIGINT) AS calling_cnt,
-    CAST(sum(s) FILTER (WHERE NOT out) AS BIGINT) AS calledtime_sum,
-    CAST(sum(c) FILTER (WHERE NOT out) AS BIGINT) AS called_cnt
-  FROM ends GROUP BY user_mobile
-)
-SELECT s.*, m.real_name, m.identity_code, m.channel_src, m.channel_attr, m.created_time,
-       m.channel_type, m.channel_code, m.file_people
-FROM stats s LEFT JOIN merged m USING (user_mobile)
-"""

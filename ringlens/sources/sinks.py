@@ -20,7 +20,9 @@ def write_csv(df: DataFrame, path: str, parts: int | None = None,
     otherwise.
     """
     out = df if parts is None else df.repartition(parts)
-    out.write.mode(mode).option("header", "false").csv(path)
+    (out.write.mode(mode).option("header", "false")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
 
 
 def compact_parts(spark: SparkSession, src: str, dst: str, parts: int = 1) -> DataFrame:
