@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every ringlens session wants: adaptive execution (runtime
-# broadcast of small join sides, skew-join splitting, partition coalescing)
-# and no web UI.
+# broadcast of small join sides, skew-join splitting, partition coalescing),
+# Parquet reader batches small enough for report lines of several megabytes
+# each (4096 such rows would need gigabytes per batch), and no web UI.
 RECOMMENDED_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -26,13 +28,14 @@ RECOMMENDED_CONF = {
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, app_name: str = "ringlens",
-                  extra_conf: dict | None = None) -> SparkSession:
+                  extra_conf: dict | None = None, driver_memory: str = "8g") -> SparkSession:
     """A local-mode session for tests, benchmarks and single-machine runs.
 
     ``checkpoint_dir`` is applied only when the session has none configured.
     """
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+               .config("spark.driver.memory", driver_memory))
     for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -39,15 +39,36 @@ def _calls_usable(task: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def spread_lines(lines: DataFrame, target: int | None = None) -> DataFrame:
+    """Spread report lines over the cluster before parsing, when needed.
+
+    Parsing JSON is the costliest step, and a small input may arrive in a
+    few Parquet row groups, which would leave most cores idle.  When the scan
+    has fewer partitions than ``target`` (default: four per core), lines are
+    hash-partitioned on their (batch_file, line_no) key; a large input
+    already has enough splits and is left as it is, so its raw text is never
+    shuffled.
+    """
+    spark = lines.sparkSession
+    want = target or 4 * spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= want:
+        return lines
+    keys = [c for c in ("batch_file", "line_no") if c in lines.columns]
+    return lines.repartition(want, *keys) if keys else lines.repartition(want)
+
+
+def parse_lines(lines: DataFrame, spread: bool = True) -> DataFrame:
     """Parse every non-blank line; copies of a line are not removed here.
 
     Output: the input's columns but ``value``'s text is kept as ``value``, plus
     ``report_hash`` (MD5 of the line's UTF-8 bytes), ``report`` (the parsed
     struct, NULL for bad JSON), ``user_mobile`` and the three flags.  Columns a
     caller does not use are pruned by Catalyst, so the hash is computed only
-    when needed.
+    when needed.  With ``spread``, a small input is first spread over the
+    cluster (see ``spread_lines``).
     """
+    if spread:
+        lines = spread_lines(lines)
     keep = [c for c in lines.columns if c != "value"]
     parsed = (lines.where(not_blank("value"))
               .select(*keep, "value",
