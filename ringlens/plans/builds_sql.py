@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the build jobs in ``builds.py``."""
 
-from ringlens.plans.reports_sql import FIRST_PROFILES_SQL, MERGE_PROFILES_SQL, REPORT_CTES
+from ringlens.plans import reports_sql as _reports
 
 _MONTH_LINES = "FROM report_lines WHERE starts_with(batch_file, '2024-03/')"
 
@@ -27,14 +27,14 @@ FROM stats s LEFT JOIN prof p USING (user_mobile)
 
 # The vertex table of the full build: reconciled edges, per-number totals and
 # merged profiles.
-BUILD_CALL_GRAPH_SQL = MERGE_PROFILES_SQL.replace(REPORT_CTES, REPORT_CTES + ", prof AS (", 1) \
+BUILD_CALL_GRAPH_SQL = _reports.MERGE_PROFILES_SQL.replace(_reports.REPORT_CTES, _reports.REPORT_CTES + ", prof AS (", 1) \
     + _VERTICES
 
 # The same over one month's files, with first profiles.
-BUILD_MONTH_GRAPH_SQL = (FIRST_PROFILES_SQL.replace(REPORT_CTES, REPORT_CTES + ", prof AS (", 1)
+BUILD_MONTH_GRAPH_SQL = (_reports.FIRST_PROFILES_SQL.replace(_reports.REPORT_CTES, _reports.REPORT_CTES + ", prof AS (", 1)
                          + _VERTICES).replace("FROM report_lines", _MONTH_LINES, 1)
 
-BUILD_SUBSCRIBER_TABLE_SQL = (REPORT_CTES + """
+BUILD_SUBSCRIBER_TABLE_SQL = (_reports.REPORT_CTES + """
 , stats AS (
   SELECT user_mobile, count(*) AS call_count, CAST(sum(call_time) AS BIGINT) AS calltime_sum,
          sum(call_time) / count(*) AS calltime_mean
@@ -57,7 +57,7 @@ FROM flagged f JOIN stats s USING (user_mobile) JOIN addr a USING (user_mobile)
 WHERE NOT f.bad_json
 """).replace("FROM report_lines", _MONTH_LINES, 1)
 
-RANK_OVERDUE_CONTACTS_SQL = REPORT_CTES + """
+RANK_OVERDUE_CONTACTS_SQL = _reports.REPORT_CTES + """
 , und AS (
   SELECT greatest(src, dst) AS a, least(src, dst) AS b,
          sum(calltime_sum) AS calltime_sum, sum(calltime_cnt) AS calltime_cnt

@@ -184,55 +184,75 @@ def doubly_observed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- whole-table summaries -----------------------------------------------
 
+def _line_summary(parsed: DataFrame) -> DataFrame:
+    """One row of per-line counts from one pass over distinct parsed lines.
+
+    Raw calls are counted as the sizes of the usable lines' record lists, so
+    this branch never explodes calls.
+    """
+    records = F.flatten(F.transform(F.col("report.task_data.call_info"),
+                                    lambda e: e["call_record"]))
+    owned_line = ~F.col("bad_json") & ~F.col("no_owner")
+    usable_line = owned_line & ~F.col("bad_calls")
+    per_line = (parsed.select("batch_file", "line_no", "user_mobile", "bad_json", "no_owner",
+                              "bad_calls", owned_line.alias("owned"),
+                              F.when(usable_line, F.size(records)).otherwise(F.lit(0)).alias("n"))
+                .dropDuplicates(["batch_file", "line_no"]))
+    return per_line.agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("bad_json").alias("bad_json"),
+        F.count_if("no_owner").alias("no_owner"),
+        F.count_if("bad_calls").alias("bad_calls"),
+        F.count_distinct(F.when(F.col("owned"), F.col("user_mobile"))).alias("owners"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_calls"))
+
+
+def _call_summary(deduped: DataFrame) -> DataFrame:
+    """One row: deduplicated calls and human calls, from one aggregation."""
+    from ringlens.functions.phones import is_human_counterpart
+    return deduped.agg(F.count(F.lit(1)).alias("dedup_calls"),
+                       F.count_if(is_human_counterpart()).alias("human_calls"))
+
+
 def report_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row: damaged lines, and call counts at each cleaning stage."""
+    """One row: damaged lines, and call counts at each cleaning stage.
+
+    Three passes: distinct raw lines (blank or not, no parsing), one narrow
+    aggregate over distinct parsed lines, and one over deduplicated calls.
+    """
     raw = report_lines(spark, data_dir)
     line_counts = (raw.select("batch_file", "line_no", (~not_blank("value")).alias("blank"))
                    .dropDuplicates(["batch_file", "line_no"])
                    .agg(F.count(F.lit(1)).alias("lines"),
                         F.count_if("blank").alias("blank_lines")))
     parsed = rep.parse_lines(raw)
-    flags = (parsed.select("batch_file", "line_no", "user_mobile",
-                           "bad_json", "no_owner", "bad_calls")
-             .dropDuplicates(["batch_file", "line_no"])
-             .agg(F.count_if("bad_json").alias("bad_json"),
-                  F.count_if("no_owner").alias("no_owner"),
-                  F.count_if("bad_calls").alias("bad_calls"),
-                  F.count_distinct(F.when(~F.col("bad_json") & ~F.col("no_owner"),
-                                          F.col("user_mobile"))).alias("owners")))
-    raw_calls = calls.explode_calls(parsed)
-    n_raw = (raw_calls.select("batch_file", "line_no", "pos").distinct()
-             .agg(F.count(F.lit(1))).scalar())
-    deduped = calls.dedup_calls(raw_calls)
-    n_dedup = deduped.agg(F.count(F.lit(1))).scalar()
-    n_human = calls.human_calls(deduped).agg(F.count(F.lit(1))).scalar()
+    lines_part = _line_summary(parsed)
+    calls_part = _call_summary(calls.dedup_calls(calls.explode_calls(parsed)))
+    per_line = lines_part.select(F.struct(*lines_part.columns)).scalar()
+    per_call = calls_part.select(F.struct(*calls_part.columns)).scalar()
     return line_counts.select(
         "lines", "blank_lines",
-        flags.select("bad_json").scalar().alias("bad_json"),
-        flags.select("no_owner").scalar().alias("no_owner"),
-        flags.select("bad_calls").scalar().alias("bad_calls"),
-        n_raw.alias("raw_calls"), n_dedup.alias("dedup_calls"), n_human.alias("human_calls"),
-        flags.select("owners").scalar().alias("owners"))
+        per_line["bad_json"].alias("bad_json"), per_line["no_owner"].alias("no_owner"),
+        per_line["bad_calls"].alias("bad_calls"), per_line["raw_calls"].alias("raw_calls"),
+        per_call["dedup_calls"].alias("dedup_calls"), per_call["human_calls"].alias("human_calls"),
+        per_line["owners"].alias("owners"))
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the main built tables, one row per table name."""
+    """Row counts of the main built tables, one row per table name.
+
+    Lines, profiles and raw calls come from one aggregate over distinct
+    parsed lines; calls and human calls from one over deduplicated calls;
+    edges and vertices from the edge table built on the same dedup.
+    """
     parsed = parsed_reports(spark, data_dir)
-    raw_calls = calls.explode_calls(parsed)
-    deduped = calls.dedup_calls(raw_calls)
-    human = calls.human_calls(deduped)
-    edges = graph.call_edges(graph.observer_edges(calls.orient_calls(human)))
-    tables = {
-        "lines": rep.parse_reports(report_lines(spark, data_dir)),
-        "profiles": profiles.merge_profiles(parsed),
-        "raw_calls": raw_calls.select("batch_file", "line_no", "pos").distinct(),
-        "calls": deduped,
-        "human_calls": human,
-        "edges": edges,
-        "vertices": graph.vertex_stats(edges),
-    }
-    counted = None
-    for name, df in tables.items():
-        one = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
-        counted = one if counted is None else counted.unionByName(one)
-    return counted
+    deduped = calls.dedup_calls(calls.explode_calls(parsed))
+    edges = graph.call_edges(graph.observer_edges(calls.orient_calls(calls.human_calls(deduped))))
+    per_line = _line_summary(parsed).selectExpr(
+        "stack(3, 'lines', lines, 'profiles', owners, 'raw_calls', raw_calls) AS (name, n)")
+    per_call = _call_summary(deduped).selectExpr(
+        "stack(2, 'calls', dedup_calls, 'human_calls', human_calls) AS (name, n)")
+    graph_counts = (edges.agg(F.count(F.lit(1)).alias("n")).select(F.lit("edges").alias("name"), "n")
+                    .unionByName(graph.vertex_stats(edges).agg(F.count(F.lit(1)).alias("n"))
+                                 .select(F.lit("vertices").alias("name"), "n")))
+    return per_line.unionByName(per_call).unionByName(graph_counts)
