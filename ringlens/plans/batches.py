@@ -17,6 +17,7 @@ re-application overwrites.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -112,19 +113,27 @@ class StandingTables:
         return None if c is None else calls_view(c)
 
     def apply(self, lines: DataFrame, batch: str) -> int:
-        """Fold one batch of report lines in; returns the new version."""
-        parsed = rep.parse_lines(lines)
-        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
-         .write.mode("overwrite").json(f"{self.root}/quarantine/batch={batch}"))
-        current = self.version()
-        new_profiles = profile_candidates(parsed)
-        new_calls = call_candidates(parsed)
-        if current:
-            new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
-            new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
-        target = current + 1
-        new_profiles.write.mode("overwrite").parquet(self._path("profiles", target))
-        new_calls.write.mode("overwrite").parquet(self._path("calls", target))
+        """Fold one batch of report lines in; returns the new version.
+
+        The batch is parsed once into a narrow staged table (spilling to
+        disk), which feeds the quarantine and both candidate tables.
+        """
+        from ringlens.plans.builds import stage_reports
+        parsed = stage_reports(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
+             .write.mode("overwrite").json(f"{self.root}/quarantine/batch={batch}"))
+            current = self.version()
+            new_profiles = profile_candidates(parsed)
+            new_calls = call_candidates(parsed)
+            if current:
+                new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
+                new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
+            target = current + 1
+            new_profiles.write.mode("overwrite").parquet(self._path("profiles", target))
+            new_calls.write.mode("overwrite").parquet(self._path("calls", target))
+        finally:
+            parsed.unpersist()
         entry = self.spark.createDataFrame([(target, batch)], "version INT, batch STRING")
         entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
         return target

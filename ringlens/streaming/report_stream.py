@@ -32,7 +32,8 @@ LINE_SCHEMA = "batch_file STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, val
 
 def _apply_epoch(state_dir: str):
     def apply(batch: DataFrame, epoch: int) -> None:
-        parsed = rep.parse_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        from ringlens.plans.builds import stage_reports
+        parsed = stage_reports(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
              .write.mode("overwrite").json(f"{state_dir}/quarantine/epoch={epoch}"))
