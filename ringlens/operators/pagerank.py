@@ -3,7 +3,8 @@
 Power iteration after Page et al. (1999), with the personalisation left
 uniform: pr(v) = (1 - d) / N + d * sum over edges (u, v) of pr(u) * w(u, v).
 Every round is a join of the rank vector to the edges on ``src`` and a sum by
-``dst`` (partially aggregated on the map side).  The edge table is
+``dst`` (partially aggregated on the map side, so a hub's many incoming
+contributions are combined before the shuffle).  The edge table is
 materialised once; the rank vector is checkpointed to the shared state folder
 every few rounds, so lineage stays short and a lost executor recomputes at
 most those rounds.
@@ -27,32 +28,35 @@ def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
     magnitude inside 1e-4.  Rows with a NULL weight carry no rank.
     """
     d = float(damping)
+    vertices = weights.select(F.col("src").alias("user_mobile")).distinct().checkpoint(eager=True)
+    # Only edges into a ranked number carry rank; for symmetric weights that
+    # is every edge.
     edges = (weights.where(F.col(weight_col).isNotNull())
              .select("src", "dst", F.col(weight_col).alias("w"))
+             .join(vertices.select(F.col("user_mobile").alias("dst")), "dst", "left_semi")
              .checkpoint(eager=True))
-    vertices = weights.select(F.col("src").alias("user_mobile")).distinct().checkpoint(eager=True)
     n = vertices.count()
     if n == 0:
         return vertices.withColumn("pr", F.lit(None).cast("double"))
     base = (1.0 - d) / n
+    # A zero contribution for every number keeps those with no incoming
+    # weight in the sum, so each round is one join and one aggregate.
+    zeros = vertices.select(F.col("user_mobile").alias("dst"), F.lit(0.0).alias("_c"))
     rank = vertices.withColumn("pr", F.lit(1.0 / n))
     previous = rank
     for step in range(1, max_rounds + 1):
         contrib = (edges.join(rank.withColumnRenamed("user_mobile", "src"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("pr") * F.col("w")).alias("_in")))
-        rank = (vertices.join(contrib.withColumnRenamed("dst", "user_mobile"),
-                              "user_mobile", "left")
-                .select("user_mobile",
-                        (F.lit(base) + F.lit(d) * F.coalesce(F.col("_in"), F.lit(0.0)))
-                        .alias("pr")))
+                   .select("dst", (F.col("pr") * F.col("w")).alias("_c")))
+        rank = (contrib.unionByName(zeros).groupBy("dst")
+                .agg(F.sum("_c").alias("_in"))
+                .select(F.col("dst").alias("user_mobile"),
+                        (F.lit(base) + F.lit(d) * F.col("_in")).alias("pr")))
         if step % checkpoint_every == 0 or step == max_rounds:
             rank = rank.checkpoint(eager=True)
             change = (rank.join(previous.withColumnRenamed("pr", "_old"), "user_mobile")
                       .agg(F.max(F.abs(F.col("pr") - F.col("_old")) / F.col("pr")))
                       .first()[0])
             previous = rank
-            # ``change`` spans several rounds; the remaining error is bounded
-            # by it times d / (1 - d) per round of slack.
             if change is not None and change < tolerance:
                 break
     return rank
