@@ -256,3 +256,42 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                     .unionByName(graph.vertex_stats(edges).agg(F.count(F.lit(1)).alias("n"))
                                  .select(F.lit("vertices").alias("name"), "n")))
     return per_line.unionByName(per_call).unionByName(graph_counts)
+
+
+def monthly_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload month: damaged lines, owners, raw calls and late reports.
+
+    The month is the folder part of ``batch_file``.  A report is late when
+    its creation month (the first seven characters of ``created_time``) is
+    before the month of the file it arrived in.  One narrow aggregate over
+    raw lines and one over parsed lines, joined on the month (a few rows).
+    """
+    raw = report_lines(spark, data_dir)
+    month = F.substring_index(F.col("batch_file"), "/", 1).alias("month")
+    line_counts = (raw.select("batch_file", "line_no", month, (~not_blank("value")).alias("blank"))
+                   .dropDuplicates(["batch_file", "line_no"])
+                   .groupBy("month")
+                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines")))
+    parsed = rep.parse_lines(raw)
+    records = F.flatten(F.transform(F.col("report.task_data.call_info"),
+                                    lambda e: e["call_record"]))
+    owned_line = ~F.col("bad_json") & ~F.col("no_owner")
+    late = owned_line & F.coalesce(
+        F.substring(F.col("report.created_time"), 1, 7) < F.col("month"), F.lit(False))
+    per_line = (parsed.select("batch_file", "line_no", month, "user_mobile", "bad_json",
+                              "no_owner", "bad_calls", owned_line.alias("owned"), late.alias("late"),
+                              F.when(owned_line & ~F.col("bad_calls"), F.size(records))
+                              .otherwise(F.lit(0)).alias("n"))
+                .dropDuplicates(["batch_file", "line_no"]))
+    flag_counts = per_line.groupBy("month").agg(
+        F.count_if("bad_json").alias("bad_json"),
+        F.count_if("no_owner").alias("no_owner"),
+        F.count_if("bad_calls").alias("bad_calls"),
+        F.count_distinct(F.when(F.col("owned"), F.col("user_mobile"))).alias("owners"),
+        F.count_if("late").alias("late_reports"),
+        F.sum("n").cast("bigint").alias("raw_calls"))
+    zero = F.lit(0).cast("bigint")
+    return (line_counts.join(flag_counts, "month", "left")
+            .select("month", "lines", "blank_lines",
+                    *[F.coalesce(F.col(c), zero).alias(c) for c in
+                      ("bad_json", "no_owner", "bad_calls", "owners", "late_reports", "raw_calls")]))

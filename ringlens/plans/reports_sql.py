@@ -346,3 +346,31 @@ UNION ALL SELECT 'human_calls', count(*) FROM human
 UNION ALL SELECT 'edges', count(*) FROM edges
 UNION ALL SELECT 'vertices', count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges)
 """
+
+MONTHLY_UPLOAD_QUALITY_SQL = REPORT_CTES + r"""
+, by_line AS (
+  SELECT split_part(batch_file, '/', 1) AS month, count(*) AS lines,
+         count(*) FILTER (WHERE NOT regexp_matches(value, '[^\t\n\x0B\f\r\x{85}\p{Z}]'))
+           AS blank_lines
+  FROM lines GROUP BY 1
+),
+by_flag AS (
+  SELECT split_part(batch_file, '/', 1) AS month,
+    count(*) FILTER (WHERE bad_json) AS bad_json,
+    count(*) FILTER (WHERE no_owner) AS no_owner,
+    count(*) FILTER (WHERE bad_calls) AS bad_calls,
+    count(DISTINCT CASE WHEN NOT bad_json AND NOT no_owner THEN user_mobile END) AS owners,
+    count(*) FILTER (WHERE NOT bad_json AND NOT no_owner
+                       AND left(doc ->> '$.created_time', 7) < split_part(batch_file, '/', 1))
+      AS late_reports
+  FROM flagged GROUP BY 1
+),
+by_call AS (
+  SELECT split_part(batch_file, '/', 1) AS month, count(*) AS raw_calls FROM raw_calls GROUP BY 1
+)
+SELECT l.month, l.lines, l.blank_lines,
+  coalesce(f.bad_json, 0) AS bad_json, coalesce(f.no_owner, 0) AS no_owner,
+  coalesce(f.bad_calls, 0) AS bad_calls, coalesce(f.owners, 0) AS owners,
+  coalesce(f.late_reports, 0) AS late_reports, coalesce(c.raw_calls, 0) AS raw_calls
+FROM by_line l LEFT JOIN by_flag f USING (month) LEFT JOIN by_call c USING (month)
+"""

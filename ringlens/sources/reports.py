@@ -44,15 +44,15 @@ def spread_lines(lines: DataFrame, target: int | None = None) -> DataFrame:
 
     Parsing JSON is the costliest step, and a small input may arrive in a
     few Parquet row groups, which would leave most cores idle.  When the scan
-    has fewer partitions than ``target`` (default: four per core), lines are
-    hash-partitioned on their (batch_file, line_no) key; a large input
-    already has enough splits and is left as it is, so its raw text is never
-    shuffled.
+    has fewer partitions than the cluster has cores, lines are
+    hash-partitioned on their (batch_file, line_no) key into ``target``
+    partitions (default: four per core).  An input that already gives every
+    core work is left as it is, so large inputs never shuffle raw text.
     """
-    spark = lines.sparkSession
-    want = target or 4 * spark.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= want:
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= cores:
         return lines
+    want = target or 4 * cores
     keys = [c for c in ("batch_file", "line_no") if c in lines.columns]
     return lines.repartition(want, *keys) if keys else lines.repartition(want)
 
