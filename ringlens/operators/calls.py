@@ -61,12 +61,15 @@ def extract_calls(parsed: DataFrame) -> DataFrame:
                     *CALL_COLUMNS[1:]))
 
 
-def dedup_calls(raw_calls: DataFrame) -> DataFrame:
+def dedup_calls(raw_calls: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One call per owner, other number and start time (NULL parts are equal).
 
     ``raw_calls`` needs ``created_time``, ``report_hash`` and ``pos`` besides
-    the call columns; copies of a line may be present.
+    the call columns; copies of a line may be present.  ``by`` adds leading
+    key columns (for example an upload month) so that groups are deduplicated
+    separately in the same pass.
     """
+    keys = [*(by or []), *CALL_KEY]
     winner = F.max(F.struct(
         F.col("created_time").isNotNull().alias("has_time"),
         F.col("created_time").alias("created_time"),
@@ -76,8 +79,8 @@ def dedup_calls(raw_calls: DataFrame) -> DataFrame:
         F.col("call_time").alias("call_time"),
         F.col("call_type_name").alias("call_type_name"),
     )).alias("w")
-    return (raw_calls.groupBy(*CALL_KEY).agg(winner)
-            .select(*CALL_KEY, "w.call_address", "w.call_time", "w.call_type_name"))
+    return (raw_calls.groupBy(*keys).agg(winner)
+            .select(*keys, "w.call_address", "w.call_time", "w.call_type_name"))
 
 
 def human_calls(calls: DataFrame) -> DataFrame:
@@ -131,10 +134,10 @@ def unknown_type_calls(calls: DataFrame) -> DataFrame:
     return calls.where(is_unknown_type())
 
 
-def orient_calls(human: DataFrame) -> DataFrame:
+def orient_calls(human: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Directed caller-to-callee records, with the owner who observed each."""
     src, dst = orient_caller()
-    return human.select(src.alias("src"), dst.alias("dst"),
+    return human.select(*(by or []), src.alias("src"), dst.alias("dst"),
                         F.col("user_mobile").alias("observer"),
                         "call_start_time", "call_time")
 

@@ -23,20 +23,21 @@ VERTEX_STAT_COLUMNS = ["user_mobile", "calltime_sum", "call_cnt", "callingtime_s
                        "calling_cnt", "calledtime_sum", "called_cnt"]
 
 
-def observer_edges(oriented: DataFrame) -> DataFrame:
+def observer_edges(oriented: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Duration and count per directed pair, as each observer reports them."""
-    return (oriented.groupBy("src", "dst", "observer")
+    return (oriented.groupBy(*(by or []), "src", "dst", "observer")
             .agg(F.sum("call_time").alias("calltime_sum"),
                  F.count(F.lit(1)).alias("calltime_cnt")))
 
 
-def call_edges(observed: DataFrame) -> DataFrame:
+def call_edges(observed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One edge per directed pair: the observer view with the larger count,
     then the larger duration."""
+    keys = [*(by or []), "src", "dst"]
     best = F.max(F.struct(F.col("calltime_cnt").alias("cnt"),
                           F.col("calltime_sum").alias("total"))).alias("v")
-    return (observed.groupBy("src", "dst").agg(best)
-            .select("src", "dst", F.col("v.total").alias("calltime_sum"),
+    return (observed.groupBy(*keys).agg(best)
+            .select(*keys, F.col("v.total").alias("calltime_sum"),
                     F.col("v.cnt").alias("calltime_cnt")))
 
 
@@ -78,20 +79,21 @@ def build_vertices(stats: DataFrame, profiles: DataFrame) -> DataFrame:
         .select(*VERTEX_STAT_COLUMNS, *PROFILE_OUTPUT[1:])
 
 
-def undirected_edges(edges: DataFrame) -> DataFrame:
+def undirected_edges(edges: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per unordered pair (a > b): totals summed over both directions.
 
     Self-loops are dropped.
     """
     return (edges.where(F.col("src") != F.col("dst"))
-            .groupBy(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+            .groupBy(*(by or []), F.greatest("src", "dst").alias("a"),
+                     F.least("src", "dst").alias("b"))
             .agg(F.sum("calltime_sum").alias("calltime_sum"),
                  F.sum("calltime_cnt").alias("calltime_cnt")))
 
 
-def symmetric_edges(undirected: DataFrame) -> DataFrame:
+def symmetric_edges(undirected: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Each undirected pair in both directions with the same totals."""
-    return undirected.select(F.inline(F.array(
+    return undirected.select(*(by or []), F.inline(F.array(
         F.struct(F.col("a").alias("src"), F.col("b").alias("dst"),
                  "calltime_sum", "calltime_cnt"),
         F.struct(F.col("b").alias("src"), F.col("a").alias("dst"),

@@ -163,3 +163,27 @@ def rank_overdue_contacts(spark: SparkSession, data_dir: str, k: int = 200) -> D
     """From raw report lines and watchlists to the top-k exposed numbers."""
     edges = _edges_of(rep.parse_lines(report_lines(spark, data_dir)))
     return overdue_contact_ranking(edges, load_watchlist(overdue_lists(spark, data_dir)), k)
+
+
+def monthly_overdue_exposure(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Exposure of every number in each upload month's own call graph.
+
+    Each month's lines are deduplicated, oriented and reconciled on their
+    own, as in a monthly build; the month is one more grouping key of every
+    aggregate, so all months are computed in the same pass.
+    """
+    parsed = rep.parse_lines(lines)
+    month = ["month"]
+    raw = calls.explode_calls(parsed).withColumn(
+        "month", F.substring_index(F.col("batch_file"), "/", 1))
+    deduped = calls.dedup_calls(raw, month)
+    oriented = calls.orient_calls(calls.human_calls(deduped), month)
+    edges = graph.call_edges(graph.observer_edges(oriented, month), month)
+    sym = graph.symmetric_edges(graph.undirected_edges(edges, month), month)
+    return risk.overdue_exposure(risk.flag_neighbours(sym, watchlist, month), by=month)
+
+
+def exposure_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per upload month and number: watchlisted neighbours and mean pair totals."""
+    return monthly_overdue_exposure(report_lines(spark, data_dir),
+                                    load_watchlist(overdue_lists(spark, data_dir)))

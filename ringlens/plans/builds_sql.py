@@ -86,3 +86,55 @@ SELECT * FROM (
   SELECT *, row_number() OVER (ORDER BY over_num DESC, user_mobile) AS rank FROM expo)
 WHERE rank <= 200
 """
+
+EXPOSURE_BY_MONTH_SQL = _reports.REPORT_CTES + """
+, month_calls AS (
+  SELECT month, user_mobile, call_other_number, call_start_time, call_time, call_type_name
+  FROM (
+    SELECT split_part(batch_file, '/', 1) AS month, *,
+      row_number() OVER (
+        PARTITION BY split_part(batch_file, '/', 1), user_mobile, call_other_number, call_start_time
+        ORDER BY created_time DESC NULLS LAST, report_hash DESC, pos DESC) AS rn
+    FROM raw_calls)
+  WHERE rn = 1
+),
+month_oriented AS (
+  SELECT month,
+    CASE WHEN call_type_name = '主叫' THEN user_mobile ELSE call_other_number END AS src,
+    CASE WHEN call_type_name = '主叫' THEN call_other_number ELSE user_mobile END AS dst,
+    user_mobile AS observer, call_time
+  FROM month_calls
+  WHERE starts_with(call_other_number, '1') AND length(call_other_number) = 11
+    AND call_other_number <> user_mobile AND call_time > 0
+),
+month_observed AS (
+  SELECT month, src, dst, observer, sum(call_time) AS s, count(*) AS c
+  FROM month_oriented GROUP BY ALL
+),
+month_edges AS (
+  SELECT month, src, dst, s, c FROM (
+    SELECT *, row_number() OVER (PARTITION BY month, src, dst ORDER BY c DESC, s DESC) AS rn
+    FROM month_observed) WHERE rn = 1
+),
+month_pairs AS (
+  SELECT month, greatest(src, dst) AS a, least(src, dst) AS b, sum(s) AS s, sum(c) AS c
+  FROM month_edges WHERE src <> dst GROUP BY ALL
+),
+month_sym AS (
+  SELECT month, a AS src, b AS dst, s, c FROM month_pairs
+  UNION ALL SELECT month, b, a, s, c FROM month_pairs
+),
+watch AS (
+  SELECT DISTINCT v AS user_mobile FROM (
+    SELECT unnest(json_extract_string(doc, '$.*')) AS v FROM overdue_lists
+    WHERE json_valid(doc) AND json_type(doc) = 'OBJECT')
+  WHERE v IS NOT NULL
+),
+month_flagged AS (
+  SELECT m.*, m.dst IN (SELECT user_mobile FROM watch) AS flagged FROM month_sym m
+)
+SELECT month, src AS user_mobile, count(*) FILTER (WHERE flagged) AS over_num,
+  CASE WHEN count(*) FILTER (WHERE flagged) = 0 THEN 0.0 ELSE avg(s) END AS over_calltime_mean,
+  CASE WHEN count(*) FILTER (WHERE flagged) = 0 THEN 0.0 ELSE avg(c) END AS over_callcnt_mean
+FROM month_flagged GROUP BY month, src
+"""
