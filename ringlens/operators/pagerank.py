@@ -28,11 +28,13 @@ def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
     magnitude inside 1e-4.  Rows with a NULL weight carry no rank.
     """
     d = float(damping)
-    vertices = weights.select(F.col("src").alias("user_mobile")).distinct().checkpoint(eager=True)
+    # The weights are materialised once; numbers and edges are read from it.
+    table = (weights.select("src", "dst", F.col(weight_col).alias("w"))
+             .checkpoint(eager=True))
+    vertices = table.select(F.col("src").alias("user_mobile")).distinct().checkpoint(eager=True)
     # Only edges into a ranked number carry rank; for symmetric weights that
     # is every edge.
-    edges = (weights.where(F.col(weight_col).isNotNull())
-             .select("src", "dst", F.col(weight_col).alias("w"))
+    edges = (table.where(F.col("w").isNotNull())
              .join(vertices.select(F.col("user_mobile").alias("dst")), "dst", "left_semi")
              .checkpoint(eager=True))
     n = vertices.count()

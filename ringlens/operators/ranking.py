@@ -60,6 +60,9 @@ def rank_window(df: DataFrame, order: list[Column], k: int, n: int,
                 rank_col: str = "rank") -> DataFrame:
     """The last ``n`` rows inside the first ``k`` of ``order``, with positions."""
     ranked = top_k(df, order, k, rank_col)
+    if k <= SMALL_TOP_K:
+        # At most k rows; materialised so that both uses below read them once.
+        ranked = ranked.checkpoint(eager=True)
     # The last position held is a one-row scalar subquery, not a join.
     last = ranked.agg(F.max(rank_col)).scalar()
     return ranked.where(F.col(rank_col) > last - F.lit(n))
