@@ -267,7 +267,8 @@ def monthly_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     raw lines and one over parsed lines, joined on the month (a few rows).
     """
     raw = report_lines(spark, data_dir)
-    month = F.substring_index(F.col("batch_file"), "/", 1).alias("month")
+    upload_month = F.substring_index(F.col("batch_file"), "/", 1)
+    month = upload_month.alias("month")
     line_counts = (raw.select("batch_file", "line_no", month, (~not_blank("value")).alias("blank"))
                    .dropDuplicates(["batch_file", "line_no"])
                    .groupBy("month")
@@ -277,7 +278,7 @@ def monthly_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                                     lambda e: e["call_record"]))
     owned_line = ~F.col("bad_json") & ~F.col("no_owner")
     late = owned_line & F.coalesce(
-        F.substring(F.col("report.created_time"), 1, 7) < F.col("month"), F.lit(False))
+        F.substring(F.col("report.created_time"), 1, 7) < upload_month, F.lit(False))
     per_line = (parsed.select("batch_file", "line_no", month, "user_mobile", "bad_json",
                               "no_owner", "bad_calls", owned_line.alias("owned"), late.alias("late"),
                               F.when(owned_line & ~F.col("bad_calls"), F.size(records))
