@@ -11,6 +11,7 @@ from ringlens.schemas import EXPOSURE_SCHEMA, VERTEX_SCHEMA
 from ringlens.sources import exports as exp
 from ringlens.sources import reports as rep
 from ringlens.sources import sinks
+from ringlens.sources.tables import scan_lines
 from ringlens.streaming import report_stream
 
 
@@ -99,3 +100,17 @@ def test_stream_survives_restart(spark, scratch):
     got = report_stream.current_calls(spark, state)
     assert _same(got.select(*want.columns), want)
     assert spark.read.json(f"{state}/quarantine").where(F.col("reason").isNotNull()).count() == 3
+
+
+def test_text_upload_files_parse_like_the_table(spark, scratch):
+    folder = os.path.join(scratch, "2017-06")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "upload-0.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(LINES) + "\n")
+    lines = scan_lines(spark, os.path.join(scratch, "*", "*.txt"))
+    assert lines.where(F.col("batch_file").endswith("2017-06/upload-0.txt")).count() == len(LINES)
+    from_files = rep.parse_lines(lines)
+    from_table = rep.parse_lines(lines_frame(spark))
+    flags = ["bad_json", "no_owner", "bad_calls"]
+    assert sorted(tuple(r) for r in from_files.select(*flags).collect()) == \
+        sorted(tuple(r) for r in from_table.select(*flags).collect())
