@@ -88,6 +88,9 @@ def _build(spark: SparkSession, lines: DataFrame, out_dir: str, profile_table,
     vertices = sinks.load_table(spark, f"{out_dir}/vertices.parquet")
     sinks.write_csv(edges, f"{out_dir}/edges.csv", edge_parts)
     sinks.write_csv(vertices, f"{out_dir}/vertices.csv", vertex_parts)
+    # The three counts were observed while the quarantine was written.
+    (spark.createDataFrame([counts], "bad_json BIGINT, no_owner BIGINT, bad_calls BIGINT")
+     .write.json(f"{out_dir}/rejected_counts"))
     return GraphBuild(out_dir, edges, vertices, counts)
 
 

@@ -136,16 +136,21 @@ def build_transition_weights(spark: SparkSession, data_dir: str,
 
 
 def score_overdue_exposure(spark: SparkSession, data_dir: str,
-                           out_path: str | None = None, show: bool = False) -> DataFrame:
+                           out_dir: str | None = None, show: bool = False) -> DataFrame:
     """Exposure of every number, saved typed and reloaded unchanged.
 
-    With ``show``, the top 200 by exposure are printed for inspection.
+    Writes ``exposure.parquet`` and the top 200 by exposure (ties by number)
+    as ``top_exposed.parquet`` under ``out_dir`` (a fresh folder under the
+    shared state folder by default); with ``show`` the top 200 are also
+    printed.  Returns the reloaded exposure table.
     """
-    path = out_path or fresh_path(spark, "exposure")
-    sinks.save_table(exposure(spark, data_dir), path)
-    scored = sinks.load_table(spark, path, EXPOSURE_SCHEMA)
+    out = out_dir or fresh_path(spark, "exposure")
+    sinks.save_table(exposure(spark, data_dir), f"{out}/exposure.parquet")
+    scored = sinks.load_table(spark, f"{out}/exposure.parquet", EXPOSURE_SCHEMA)
+    top = ranking.top_k(scored, ranking.exposure_order(), TOP_EXPOSED)
+    sinks.save_table(top, f"{out}/top_exposed.parquet")
     if show:
-        ranking.top_k(scored, ranking.exposure_order(), TOP_EXPOSED).show(TOP_EXPOSED, False)
+        sinks.load_table(spark, f"{out}/top_exposed.parquet").orderBy("rank").show(TOP_EXPOSED, False)
     return scored
 
 

@@ -22,9 +22,11 @@ def _same(a, b):
 def test_exposure_saves_and_reloads_unchanged(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "sf0.001")
     scored = exports.exposure(spark, data_dir)
-    reloaded = exports.score_overdue_exposure(spark, data_dir, out_path=f"{scratch}/exposure")
+    reloaded = exports.score_overdue_exposure(spark, data_dir, out_dir=f"{scratch}/scores")
     assert reloaded.schema.simpleString() == spark.createDataFrame([], EXPOSURE_SCHEMA).schema.simpleString()
     assert _same(scored, reloaded)
+    top = spark.read.parquet(f"{scratch}/scores/top_exposed.parquet").orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) <= 200
 
 
 def test_vertex_csv_round_trip(spark, data_root, scratch):
@@ -33,6 +35,8 @@ def test_vertex_csv_round_trip(spark, data_root, scratch):
     assert _same(exp.scan_csv_typed(text), build.vertices)
     assert len([f for f in os.listdir(f"{scratch}/graph/vertices.csv") if f.startswith("part-")]) == 1
     assert build.counts == {"bad_json": 1, "no_owner": 1, "bad_calls": 2}
+    written = spark.read.json(f"{scratch}/graph/rejected_counts").first().asDict()
+    assert written == build.counts
     quarantined = spark.read.json(f"{scratch}/graph/quarantine")
     assert quarantined.count() == 3
 
