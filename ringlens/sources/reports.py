@@ -24,7 +24,12 @@ from pyspark.sql import functions as F
 from ringlens.functions.text import is_integer_text, not_blank
 from ringlens.schemas import CORRUPT_COLUMN, PROFILE_ATTRS, PROFILE_FIELDS, REPORT_SCHEMA
 
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"}
+# Strict JSON: single-quoted strings are not JSON.
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE",
+                  "allowSingleQuotes": "false"}
+
+# The characters JSON allows around a value.
+_JSON_SPACE = " \t\r\n"
 
 
 def _calls_usable(task: Column) -> Column:
@@ -75,11 +80,15 @@ def parse_lines(lines: DataFrame, spread: bool = True) -> DataFrame:
                       F.inline(F.array(F.struct(
                           F.from_json("value", REPORT_SCHEMA, _PARSE_OPTIONS).alias("_r"))))))
     r = F.col("_r")
-    # A corrupt-record marker is also set for objects with a wrong-shaped
-    # field; only for those rare rows is the line re-read to see whether it
-    # is an object at all.
-    bad_json = F.when(r[CORRUPT_COLUMN].isNotNull(),
-                      F.json_object_keys("value").isNull()).otherwise(F.lit(False))
+    # The parser stops after the first complete value, so text after the
+    # closing brace is caught by looking at the end of the line.  A
+    # corrupt-record marker is also set for objects with a wrong-shaped
+    # field; only for those rare rows is the line re-read, as a map of raw
+    # texts, which any JSON object is and nothing else is.
+    ends_object = F.rtrim(F.col("value"), F.lit(_JSON_SPACE)).endswith("}")
+    as_object = F.from_json("value", "MAP<STRING, STRING>", {"allowSingleQuotes": "false"})
+    bad_json = (~ends_object
+                | F.when(r[CORRUPT_COLUMN].isNotNull(), as_object.isNull()).otherwise(F.lit(False)))
     flagged = parsed.select(
         *keep, "value",
         F.md5(F.col("value")).alias("report_hash"),

@@ -40,6 +40,9 @@ FLAG_CASES = [
     ("task_data as text", _report("{\"call_info\": []}"), (False, False, True)),
     ("top-level array", "[" + _report({"call_info": []}) + "]", (True, False, False)),
     ("JSON null", "null", (True, False, False)),
+    ("text after the object", _report({"call_info": [{"call_record": []}]}) + " x", (True, False, False)),
+    ("single quotes", "{'user_mobile': '1'}", (True, False, False)),
+    ("trailing JSON space", _report({"call_info": [{"call_record": []}]}) + " \t\r", (False, False, False)),
     ("empty owner", _report({"call_info": [{"call_record": [_call()]}]}, owner=""), (False, True, False)),
     ("owner with a space", _report({"call_info": [{"call_record": [_call()]}]}, owner=" 1"), (False, False, False)),
     ("n/a duration", _report({"call_info": [{"call_record": [_call(seconds="n/a")]}]}), (False, False, True)),

@@ -35,7 +35,9 @@ def test_no_python_and_no_pairing(spark, data_root, module, name):
 
 def test_reports_are_parsed_once(spark, data_root):
     plan = _plan(reports.dedup_calls(spark, os.path.join(data_root, "sf0.001")))
-    assert plan.count("from_json(") == 1
+    # The report schema is parsed once per line; the only other parse is the
+    # re-read of corrupt-marked lines inside a CASE WHEN.
+    assert plan.count("from_json(StructField(user_mobile") == 1
 
 
 def test_month_filter_reaches_the_scan(spark, data_root):
