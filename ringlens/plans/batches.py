@@ -20,10 +20,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ringlens.operators.calls import CALL_KEY, explode_calls
 from ringlens.schemas import PROFILE_ATTRS
+from ringlens.session import path_exists
 from ringlens.sources import reports as rep
 from ringlens.sources.tables import report_lines
 
@@ -84,10 +84,8 @@ class StandingTables:
         self.root = root.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/{_LOG}"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is applied yet."""

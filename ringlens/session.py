@@ -61,3 +61,11 @@ def state_root(spark: SparkSession, required: bool = True) -> str | None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared state folder."""
     return f"{state_root(spark).rstrip('/')}/ringlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
