@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ringlens.llm.contamination import contamination
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.quality import judge
+from ringlens.llm.repeated_passages import remove_repeats
 from ringlens.sources.tables import read_table
 
 
@@ -35,3 +36,9 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from each document as repeated passages, with a digest of the rest."""
+    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
