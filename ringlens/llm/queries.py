@@ -8,6 +8,8 @@ document or page, with ids, counts and digests instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from ringlens.llm.contamination import contamination
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.quality import judge
 from ringlens.llm.repeated_passages import remove_repeats
+from ringlens.llm.token_files import read_tokens, write_tokens
+from ringlens.session import fresh_path
 from ringlens.sources.tables import read_table
 
 
@@ -42,3 +46,15 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document as repeated passages, with a digest of the rest."""
     kept = remove_repeats(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of each document in a newly written token file.
+
+    Uses the byte-level vocabulary byte_bpe_50k.json in $TOKENIZER_DIR, with id 2
+    after each document.
+    """
+    path = fresh_path(spark, "tokens")
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file, end_id=2)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
