@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.llm.contamination import contamination
+from ringlens.llm.mixing import cycled_weights, mix, targets, word_count
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.quality import judge
 from ringlens.llm.repeated_passages import remove_repeats
+from ringlens.llm.tables import stored
 from ringlens.llm.token_files import read_tokens, write_tokens
 from ringlens.session import fresh_path
 from ringlens.sources.tables import read_table
@@ -58,3 +60,10 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file, end_id=2)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each document that a mix takes whose sources weigh 1, 2, 3, 1, ... in order."""
+    sized = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(sized, "sizes")
+    return mix(sized, targets(cycled_weights(sized))).select("doc_id", "size", "source_size", "target", "taken")
