@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.llm.contamination import contamination
 from ringlens.llm.mixing import cycled_weights, mix, targets, word_count
 from ringlens.llm.near_duplicates import near_duplicates
+from ringlens.llm.personal_data import BASE_KINDS, personal_data
 from ringlens.llm.quality import judge
 from ringlens.llm.repeated_passages import remove_repeats
+from ringlens.llm.secret_scan import BASE_RULES, findings_by_path, update_ledger
 from ringlens.llm.tables import stored
 from ringlens.llm.token_files import read_tokens, write_tokens
 from ringlens.session import fresh_path
@@ -67,3 +69,26 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = read_table(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sized = stored(sized, "sizes")
     return mix(sized, targets(cycled_weights(sized))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _digests(found: DataFrame, kind: str, base: tuple[str, ...]) -> DataFrame:
+    """Counts and digests of `spans`, whose field `kind` names what was found."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
+
+    certain = F.filter("spans", lambda s: s[kind].isin(*base))
+    counts = [F.size(F.filter("spans", lambda s, k=k: s[kind] == k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *counts, F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds and places of personal data in each document."""
+    return _digests(personal_data(read_table(spark, data_dir, "documents")), "kind", BASE_KINDS)
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinds and places of secrets in each document, through a new ledger."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = update_ledger(documents, fresh_path(spark, "ledger"))
+    return _digests(findings_by_path(documents, found), "rule", BASE_RULES)
