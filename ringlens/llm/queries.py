@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.llm.contamination import contamination
+from ringlens.llm.languages import declared_language, identify, learn, visible_text
 from ringlens.llm.mixing import cycled_weights, mix, targets, word_count
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.personal_data import BASE_KINDS, personal_data
@@ -22,6 +23,7 @@ from ringlens.llm.repeated_passages import remove_repeats
 from ringlens.llm.secret_scan import BASE_RULES, findings_by_path, update_ledger
 from ringlens.llm.tables import stored
 from ringlens.llm.token_files import read_tokens, write_tokens
+from ringlens.llm.url_filter import Rule, host_of, judge_urls
 from ringlens.session import fresh_path
 from ringlens.sources.tables import read_table
 
@@ -34,7 +36,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_table(spark, data_dir, "documents")).drop("body")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +94,33 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = update_ledger(documents, fresh_path(spark, "ledger"))
     return _digests(findings_by_path(documents, found), "rule", BASE_RULES)
+
+
+#: Sections of sites whose pages are wanted or not.
+SITE_RULES = (
+    Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, rule and verdict of each page."""
+    judged = judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document (doc_id) and each web page (page_id).
+
+    The known languages of documents teach the text model; documents count as
+    pages of their source, without markup.
+    """
+    documents, pages = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "pages")
+    none, number = F.lit(None).cast("string"), F.lit(None).cast("long")
+    rows = documents.select("doc_id", number.alias("page_id"), "text", none.alias("declared"), F.col("source").alias("host")).unionByName(
+        pages.select(
+            number.alias("doc_id"), "page_id", visible_text(F.col("html")).alias("text"), declared_language(F.col("html")).alias("declared"),
+            F.nullif(host_of(F.col("url")), F.lit("")).alias("host"),
+        )
+    )
+    return identify(rows, *learn(documents)).select("doc_id", "page_id", "language", "probability", "declared")
