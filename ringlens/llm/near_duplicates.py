@@ -76,20 +76,21 @@ def _set_key(shingles: np.ndarray) -> int | None:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, key, minima) per row of docs; key is null without words."""
+    """(doc_id, body, n_shingles, key, minima) per row of docs; key is null without words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches):
             sets = shingle_sets(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_key(s) for s in sets], pa.int64()),
+                    batch.column("doc_id"), batch.column("body"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_key(s) for s in sets], pa.int64()),
                     pa.array([minima(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "key", "minima"],
+                ["doc_id", "body", "n_shingles", "key", "minima"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(rows, "doc_id long, n_shingles long, key long, minima binary")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("body"), "text")
+    return texts.mapInArrow(rows, "doc_id long, body long, n_shingles long, key long, minima binary")
 
 
 def buckets(classes: DataFrame) -> DataFrame:
@@ -200,10 +201,11 @@ def _links_in_families(bands: DataFrame, known: DataFrame, sets: DataFrame) -> D
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) per row of docs (doc_id, text).
+    """(doc_id, body, n_shingles, component_id, kept) per row of docs (doc_id, text).
 
     component_id is the smallest doc_id among the documents that links reach
-    from this one, itself included; kept marks that document. Documents without
+    from this one, itself included; kept marks that document. body is xxhash64 of
+    the text, which tells rows apart that share an id. Documents without
     words and rows without a doc_id are linked with nothing. Rows that repeat a
     doc_id and its text are kept or dropped together.
     """
@@ -220,8 +222,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     more = _links_in_families(shared.select("bucket", "key"), components(links), sets)
     found = components(links.unionByName(more))
     placed = signed.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    placed = stored(placed.select("doc_id", "n_shingles", "component"), "placed")
+    placed = stored(placed.select("doc_id", "body", "n_shingles", "component"), "placed")
     firsts = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    placed = placed.join(firsts, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-    unnamed = signatures(docs.where("doc_id IS NULL")).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    placed = placed.join(firsts, "component", "left").select("doc_id", "body", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    unnamed = signatures(docs.where("doc_id IS NULL")).select("doc_id", "body", "n_shingles", F.col("doc_id").alias("component_id"))
     return placed.unionByName(unnamed).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -67,8 +67,8 @@ class TextEncoder:
         return np.split(ids, ends[np.searchsorted(cuts, text_at[1:-1])])
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
-    """Write docs (doc_id, text) as a new token file at path, in ascending doc_id order.
+def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
+    """The blocks of docs (doc_id, text), in ascending doc_id order; stored as Parquet, they are a token file.
 
     end_id follows the ids of each text; a null text has only that. Rows without a
     doc_id come first; rows that share one are ordered by their text. The
@@ -99,7 +99,12 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
             yield closed()
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(rows, FILE).write.parquet(path)
+    return ordered.mapInArrow(rows, FILE)
+
+
+def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
+    """Write docs as a new token file at path."""
+    token_blocks(docs, tokenizer_file, end_id).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

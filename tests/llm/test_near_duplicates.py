@@ -31,14 +31,14 @@ def expected(rows):
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(operator, "BLOCK", block)
     rows = documents()
-    found = operator.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    found = operator.near_duplicates(spark.createDataFrame(rows, SCHEMA)).drop("body").collect()
     assert {tuple(r) for r in found} == expected(rows) and len(found) == len(rows)
 
 
 def test_repeated_ids_missing_ids_and_empty_tables(spark):
     text = "these are seven words in one text"
     rows = [(5, text), (5, text), (2, text), (None, text), (7, "short"), (7, None)]
-    found = operator.near_duplicates(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS key", "1 AS minima")).collect()
+    found = operator.near_duplicates(spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS key", "1 AS minima")).drop("body").collect()
     assert sorted(map(tuple, found), key=str) == sorted(
         [(5, 3, 2, False), (5, 3, 2, False), (2, 3, 2, True), (None, 3, None, True), (7, 1, 7, True), (7, 0, 7, True)], key=str
     )
