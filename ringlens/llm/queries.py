@@ -79,8 +79,11 @@ def _digests(found: DataFrame, kind: str, base: tuple[str, ...]) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
 
-    certain = F.filter("spans", lambda s: s[kind].isin(*base))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s[kind] == k)).cast("long").alias(f"n_{k}") for k in base]
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s[kind].isin(*kinds))
+
+    certain = of(*base)
+    counts = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in base]
     return found.select("doc_id", *counts, F.sha2(written(certain), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
 
 
