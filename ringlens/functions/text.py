@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 _NON_BLANK = r"(?U)\S"
 
 # An integer as the reports and exports write it: optional minus, ASCII digits.
-_INTEGER = r"^-?[0-9]+$"
+# \z is the very end of the text; $ would also match before a last line end.
+_INTEGER = r"\A-?[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -11,7 +11,7 @@ and the choice does not depend on the order of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlens.functions.phones import (
@@ -61,6 +61,24 @@ def extract_calls(parsed: DataFrame) -> DataFrame:
                     *CALL_COLUMNS[1:]))
 
 
+def call_winner() -> Column:
+    """The copy of a call that wins, as an aggregate over raw calls.
+
+    A struct whose first fields are the order and whose last are the call's
+    own values, so winners of separate batches merge with another ``max``.
+    """
+    return F.max(F.struct(
+        F.col("created_time").isNotNull().alias("has_time"),
+        F.col("created_time").alias("created_time"),
+        # The 16 bytes of the hash sort as its 32 hexadecimal digits do.
+        F.unhex("report_hash").alias("report_hash"),
+        F.col("pos").alias("pos"),
+        F.col("call_address").alias("call_address"),
+        F.col("call_time").alias("call_time"),
+        F.col("call_type_name").alias("call_type_name"),
+    ))
+
+
 def dedup_calls(raw_calls: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One call per owner, other number and start time (NULL parts are equal).
 
@@ -70,16 +88,7 @@ def dedup_calls(raw_calls: DataFrame, by: list[str] | None = None) -> DataFrame:
     separately in the same pass.
     """
     keys = [*(by or []), *CALL_KEY]
-    winner = F.max(F.struct(
-        F.col("created_time").isNotNull().alias("has_time"),
-        F.col("created_time").alias("created_time"),
-        F.col("report_hash").alias("report_hash"),
-        F.col("pos").alias("pos"),
-        F.col("call_address").alias("call_address"),
-        F.col("call_time").alias("call_time"),
-        F.col("call_type_name").alias("call_type_name"),
-    )).alias("w")
-    return (raw_calls.groupBy(*keys).agg(winner)
+    return (raw_calls.groupBy(*keys).agg(call_winner().alias("w"))
             .select(*keys, "w.call_address", "w.call_time", "w.call_type_name"))
 
 

@@ -5,9 +5,10 @@ uniform: pr(v) = (1 - d) / N + d * sum over edges (u, v) of pr(u) * w(u, v).
 Every round is a join of the rank vector to the edges on ``src`` and a sum by
 ``dst`` (partially aggregated on the map side, so a hub's many incoming
 contributions are combined before the shuffle).  The edge table is
-materialised once; the rank vector is checkpointed to the shared state folder
-every few rounds, so lineage stays short and a lost executor recomputes at
-most those rounds.
+materialised once.  The rank vector, small next to the edges, is checkpointed
+to the shared state folder in every round: a lost executor repeats single
+tasks, and both sides of the next join come straight from a shuffle, which is
+what lets adaptive execution split a hub's edges over several tasks.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from pyspark.sql import functions as F
 
 def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
                       damping: float = 0.85, tolerance: float = 1e-6,
-                      max_rounds: int = 300, checkpoint_every: int = 4) -> DataFrame:
+                      max_rounds: int = 300, check_every: int = 4) -> DataFrame:
     """Rank every source number of ``weights`` (columns src, dst, weight).
 
     Iteration stops when the largest change of any rank, relative to the
-    rank, over the rounds since the last checkpoint falls below
-    ``tolerance``.  At the default 1e-6 the ranks measured against a direct
-    solve are within about 1e-7 of the fixed point, three orders of
-    magnitude inside 1e-4.  Rows with a NULL weight carry no rank.
+    rank, over the last ``check_every`` rounds falls below ``tolerance``.  At
+    the default 1e-6 the ranks measured against a direct solve are within
+    about 1e-7 of the fixed point, three orders of magnitude inside 1e-4.
+    Rows with a NULL weight carry no rank.  Ranks that have not settled after
+    ``max_rounds`` raise an error.
     """
     d = float(damping)
     # The weights are materialised once; numbers and edges are read from it.
@@ -52,13 +54,13 @@ def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
         rank = (contrib.unionByName(zeros).groupBy("dst")
                 .agg(F.sum("_c").alias("_in"))
                 .select(F.col("dst").alias("user_mobile"),
-                        (F.lit(base) + F.lit(d) * F.col("_in")).alias("pr")))
-        if step % checkpoint_every == 0 or step == max_rounds:
-            rank = rank.checkpoint(eager=True)
+                        (F.lit(base) + F.lit(d) * F.col("_in")).alias("pr"))
+                .checkpoint(eager=True))
+        if step % check_every == 0:
             change = (rank.join(previous.withColumnRenamed("pr", "_old"), "user_mobile")
                       .agg(F.max(F.abs(F.col("pr") - F.col("_old")) / F.col("pr")))
                       .first()[0])
             previous = rank
             if change is not None and change < tolerance:
-                break
-    return rank
+                return rank
+    raise RuntimeError(f"ranks have not settled after {max_rounds} rounds")

@@ -1,11 +1,10 @@
 """Ordered reports over a score: top-k and exact positions.
 
-For a small k, ``orderBy().limit(k)`` plans as a per-partition top-k merged in
-one task, which is cheap.  For a large k (the 100,000-number hand-off lists)
-that merge would receive k rows from every partition, so positions are instead
-computed fully distributed: a range-partitioned sort, a row id that encodes
-(partition, row), a per-partition row count, and running offsets over those
-counts.  Only the offsets table, one row per partition, is broadcast.
+``top_k`` is for short lists: every partition hands its first k rows to one
+task.  For long lists (the 100,000-number hand-off) use ``ranked_top``, which
+computes positions fully distributed: a range-partitioned sort, a row id that
+encodes (partition, row), a per-partition row count, and running offsets over
+those counts.  Only the offsets table, one row per partition, is broadcast.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Above this k a top-k is computed from exact positions instead of a
-# single-task merge of per-partition top-k lists.
-SMALL_TOP_K = 10_000
-
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -48,21 +43,24 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of ``order`` with their position (fewer if fewer exist)."""
-    if k <= SMALL_TOP_K:
-        top = df.orderBy(*order).limit(k)
-        # At most k rows reach this window, so one partition is bounded.
-        return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    """The first ``k`` rows of ``order`` with their position (fewer if fewer exist).
+
+    All k rows pass through one task; ``ranked_top`` returns the same rows
+    without that.
+    """
+    top = df.orderBy(*order).limit(k)
+    return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def ranked_top(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows of ``order`` with their position, for a k of any size."""
     return global_rank(df, order, rank_col).where(F.col(rank_col) <= k)
 
 
 def rank_window(df: DataFrame, order: list[Column], k: int, n: int,
                 rank_col: str = "rank") -> DataFrame:
     """The last ``n`` rows inside the first ``k`` of ``order``, with positions."""
-    ranked = top_k(df, order, k, rank_col)
-    if k <= SMALL_TOP_K:
-        # At most k rows; materialised so that both uses below read them once.
-        ranked = ranked.checkpoint(eager=True)
+    ranked = ranked_top(df, order, k, rank_col)
     # The last position held is a one-row scalar subquery, not a join.
     last = ranked.agg(F.max(rank_col)).scalar()
     return ranked.where(F.col(rank_col) > last - F.lit(n))

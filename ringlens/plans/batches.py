@@ -17,40 +17,22 @@ re-application overwrites.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringlens.operators.calls import CALL_KEY, explode_calls
-from ringlens.schemas import PROFILE_ATTRS
+from ringlens.operators.calls import CALL_KEY, call_winner, explode_calls
+from ringlens.operators.profiles import profile_candidates, profiles_of
 from ringlens.session import path_exists
 from ringlens.sources import reports as rep
-from ringlens.sources.tables import report_lines
+from ringlens.sources.sinks import stored
+from ringlens.sources.tables import of_month, report_lines
 
 _LOG = "_versions"
 
 
-def profile_candidates(parsed: DataFrame) -> DataFrame:
-    """Per owner, the best profile of these reports and their earliest time."""
-    owned = rep.owned(parsed).select(
-        "batch_file", "line_no", "user_mobile", "report_hash",
-        *[F.col(f"report.{f}").alias(f) for f in PROFILE_ATTRS])
-    filled = sum(F.col(f).isNotNull().cast("int") for f in PROFILE_ATTRS)
-    best = F.struct((-filled).alias("missing_rank"),
-                    F.col("created_time").isNull().alias("no_time"),
-                    F.col("created_time").alias("t"),
-                    "report_hash", "batch_file", "line_no",
-                    *[F.col(f).alias(f) for f in PROFILE_ATTRS])
-    return (owned.groupBy("user_mobile")
-            .agg(F.min(best).alias("best"), F.min("created_time").alias("earliest")))
-
-
 def call_candidates(parsed: DataFrame) -> DataFrame:
     """Per call key, the winning copy among these reports, with its sort key."""
-    winner = F.struct(F.col("created_time").isNotNull().alias("has_time"),
-                      "created_time", "report_hash", "pos",
-                      "call_address", "call_time", "call_type_name")
-    return explode_calls(parsed).groupBy(*CALL_KEY).agg(F.max(winner).alias("w"))
+    return explode_calls(parsed).groupBy(*CALL_KEY).agg(call_winner().alias("w"))
 
 
 def merge_profile_candidates(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -62,15 +44,6 @@ def merge_call_candidates(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.unionByName(b).groupBy(*CALL_KEY).agg(F.max("w").alias("w"))
 
 
-def profiles_view(candidates: DataFrame) -> DataFrame:
-    """Standing profiles in the merged-profile layout."""
-    return candidates.select(
-        "user_mobile",
-        *[(F.col("earliest") if f == "created_time" else F.col(f"best.{f}")).alias(f)
-          for f in PROFILE_ATTRS],
-        F.lit(True).alias("file_people"))
-
-
 def calls_view(candidates: DataFrame) -> DataFrame:
     """Standing calls in the deduplicated-call layout."""
     return candidates.select(*CALL_KEY, "w.call_address", "w.call_time", "w.call_type_name")
@@ -104,7 +77,7 @@ class StandingTables:
 
     def profiles(self) -> DataFrame | None:
         c = self.candidates("profiles")
-        return None if c is None else profiles_view(c)
+        return None if c is None else profiles_of(c)
 
     def calls(self) -> DataFrame | None:
         c = self.candidates("calls")
@@ -113,36 +86,33 @@ class StandingTables:
     def apply(self, lines: DataFrame, batch: str) -> int:
         """Fold one batch of report lines in; returns the new version.
 
-        The batch is parsed once into a narrow staged table (spilling to
-        disk), which feeds the quarantine and both candidate tables.
+        The batch is parsed once into a narrow staged table on shared storage,
+        which feeds the quarantine and both candidate tables.
         """
         from ringlens.plans.builds import stage_reports
-        parsed = stage_reports(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
-             .write.mode("overwrite").json(f"{self.root}/quarantine/batch={batch}"))
-            current = self.version()
-            new_profiles = profile_candidates(parsed)
-            new_calls = call_candidates(parsed)
-            if current:
-                new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
-                new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
-            target = current + 1
-            new_profiles.write.mode("overwrite").parquet(self._path("profiles", target))
-            new_calls.write.mode("overwrite").parquet(self._path("calls", target))
-        finally:
-            parsed.unpersist()
+        parsed = stored(stage_reports(lines), "staged-reports")
+        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
+         .write.mode("overwrite").json(f"{self.root}/quarantine/batch={batch}"))
+        current = self.version()
+        new_profiles = profile_candidates(parsed)
+        new_calls = call_candidates(parsed)
+        if current:
+            new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
+            new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
+        target = current + 1
+        new_profiles.write.mode("overwrite").parquet(self._path("profiles", target))
+        new_calls.write.mode("overwrite").parquet(self._path("calls", target))
         entry = self.spark.createDataFrame([(target, batch)], "version INT, batch STRING")
         entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
         return target
 
 
 def upload_months(lines: DataFrame) -> list[str]:
-    """The distinct months named by the upload files, in order.
+    """The distinct months named by the upload files, in order; empty for no name.
 
     One value per month, so the list is small whatever the data size.
     """
-    month = F.substring_index(F.col("batch_file"), "/", 1)
+    month = F.coalesce(F.substring_index(F.col("batch_file"), "/", 1), F.lit(""))
     return [r[0] for r in lines.select(month.alias("m")).distinct().orderBy("m").collect()]
 
 
@@ -150,7 +120,7 @@ def fold_batches(spark: SparkSession, lines: DataFrame, root: str) -> StandingTa
     """Apply every month of ``lines`` in month order to the tables at ``root``."""
     tables = StandingTables(spark, root)
     for month in upload_months(lines):
-        tables.apply(lines.where(F.col("batch_file").startswith(f"{month}/")), month)
+        tables.apply(of_month(lines, month), month or "unnamed")
     return tables
 
 

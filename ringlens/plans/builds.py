@@ -1,9 +1,9 @@
 """Build jobs: from raw report lines to written graph and subscriber tables.
 
 A build parses the lines once into a narrow staging table (owner, flags,
-profile fields, call records, and the raw text only of rejected lines),
-persisted with spill to disk, because three outputs branch from it: the
-quarantine, the edges and the vertices.  Typed tables are written as Parquet
+profile fields, call records, and the raw text only of rejected lines) on
+shared storage, because three outputs branch from it: the quarantine, the
+edges and the vertices.  Typed tables are written as Parquet
 and re-read, which cuts lineage; the headerless CSV exports are written from
 those re-read tables.
 """
@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,15 +75,12 @@ def _edges_of(staged: DataFrame) -> DataFrame:
 
 def _build(spark: SparkSession, lines: DataFrame, out_dir: str, profile_table,
            edge_parts: int | None, vertex_parts: int | None) -> GraphBuild:
-    staged = stage_reports(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = _write_quarantine(staged, f"{out_dir}/quarantine")
-        sinks.save_table(_edges_of(staged), f"{out_dir}/edges.parquet")
-        edges = sinks.load_table(spark, f"{out_dir}/edges.parquet")
-        vertices = graph.build_vertices(graph.vertex_stats(edges), profile_table(staged))
-        sinks.save_table(vertices, f"{out_dir}/vertices.parquet")
-    finally:
-        staged.unpersist()
+    staged = sinks.stored(stage_reports(lines), "staged-reports")
+    counts = _write_quarantine(staged, f"{out_dir}/quarantine")
+    sinks.save_table(_edges_of(staged), f"{out_dir}/edges.parquet")
+    edges = sinks.load_table(spark, f"{out_dir}/edges.parquet")
+    vertices = graph.build_vertices(graph.vertex_stats(edges), profile_table(staged))
+    sinks.save_table(vertices, f"{out_dir}/vertices.parquet")
     vertices = sinks.load_table(spark, f"{out_dir}/vertices.parquet")
     sinks.write_csv(edges, f"{out_dir}/edges.csv", edge_parts)
     sinks.write_csv(vertices, f"{out_dir}/vertices.csv", vertex_parts)
@@ -95,19 +91,22 @@ def _build(spark: SparkSession, lines: DataFrame, out_dir: str, profile_table,
 
 
 def build_graph(spark: SparkSession, lines: DataFrame, out_dir: str,
-                edge_parts: int | None = 4, vertex_parts: int | None = 4) -> GraphBuild:
-    """Full build over all lines: merged (most complete) profiles."""
+                edge_parts: int | None = None, vertex_parts: int | None = None) -> GraphBuild:
+    """Full build over all lines: merged (most complete) profiles.
+
+    The CSV exports get as many files as tasks write them, or as many as stated.
+    """
     return _build(spark, lines, out_dir, profiles.merge_profiles, edge_parts, vertex_parts)
 
 
 def build_month(spark: SparkSession, lines: DataFrame, out_dir: str,
-                edge_parts: int | None = 1) -> GraphBuild:
+                edge_parts: int | None = None) -> GraphBuild:
     """One month's build: first profiles, the vertex table in one part."""
     return _build(spark, lines, out_dir, profiles.first_profiles, edge_parts, 1)
 
 
 def build_call_graph(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     parts: int | None = 4) -> DataFrame:
+                     parts: int | None = None) -> DataFrame:
     """Directed call graph and vertex table from all report lines.
 
     Writes quarantine, edges and vertices under ``out_dir`` (a fresh folder
@@ -135,6 +134,8 @@ def subscriber_table(lines: DataFrame) -> DataFrame:
     stats = audit.subscriber_stats(deduped).join(audit.address_dict(
         audit.address_histogram(deduped.withColumn(
             "call_address", F.coalesce(F.col("call_address"), F.lit(""))))), "user_mobile")
+    # Stored, so that the join can split an owner of very many lines.
+    stats = sinks.stored(stats, "subscriber-stats")
     per_line = (parsed.where(~F.col("bad_json"))
                 .select("batch_file", "line_no", F.col("user_mobile").alias("id"),
                         *rep.profile_columns())
@@ -151,7 +152,7 @@ def build_subscriber_table(spark: SparkSession, data_dir: str, month: str = DEFA
     sinks.save_table(subscriber_table(report_lines(spark, data_dir, month)),
                      f"{out}/subscribers.parquet")
     table = sinks.load_table(spark, f"{out}/subscribers.parquet")
-    sinks.write_csv(table, f"{out}/subscribers.csv", 1)
+    sinks.write_csv(table, f"{out}/subscribers.csv")
     return table
 
 

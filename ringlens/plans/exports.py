@@ -163,7 +163,7 @@ def top_exposed(spark: SparkSession, data_dir: str, k: int = TOP_EXPOSED) -> Dat
 
 
 def top_exposed_ids(spark: SparkSession, data_dir: str, k: int = HANDOFF_SIZE) -> DataFrame:
-    return ranking.top_k(exposure(spark, data_dir), ranking.exposure_order(), k) \
+    return ranking.ranked_top(exposure(spark, data_dir), ranking.exposure_order(), k) \
         .select("user_mobile")
 
 

@@ -19,14 +19,10 @@ PROFILE_FIELDS = (
 # The seven profile attributes besides the owner's number.
 PROFILE_ATTRS = PROFILE_FIELDS[1:]
 
-# Name of the column that from_json fills with the raw line when a record is
-# malformed somewhere (broken text, a non-object, or a wrong-shaped field).
-CORRUPT_COLUMN = "_corrupt"
-
 # One carrier report as JSON.  Every leaf is read as text: a JSON number keeps
 # its text, a JSON null becomes NULL.  call_time is checked for integer text
 # afterwards, so that "n/a", 12.5 and "12.5" can be told apart from 12.
-REPORT_SCHEMA = f"""
+REPORT_TYPE = """STRUCT<
 user_mobile STRING, real_name STRING, identity_code STRING, channel_src STRING,
 channel_attr STRING, created_time STRING, channel_type STRING, channel_code STRING,
 task_data STRUCT<
@@ -35,8 +31,7 @@ task_data STRUCT<
     call_time: STRING, call_type_name: STRING>>>>,
   sms_info: ARRAY<STRUCT<sms_record: ARRAY<STRUCT<
     msg_other_num: STRING, msg_start_time: STRING, msg_type: STRING>>>>,
-  account_info: MAP<STRING, STRING>>,
-{CORRUPT_COLUMN} STRING
+  account_info: MAP<STRING, STRING>>>
 """
 
 # Directed edge table.

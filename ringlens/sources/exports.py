@@ -34,10 +34,11 @@ def parse_edge_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 
 
 def _csv_fields(lines: DataFrame, names: list[str], value: str) -> DataFrame:
-    """Split CSV lines into string fields: double quotes may enclose commas;
-    empty fields are NULL; missing trailing fields are NULL; extra ones ignored."""
+    """Split CSV lines into string fields: double quotes may enclose commas, and
+    a doubled one inside them is a quote; empty fields are NULL; missing
+    trailing fields are NULL; extra ones ignored."""
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    parsed = F.from_csv(F.col(value), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col(value), schema, {"mode": "PERMISSIVE", "escape": '"'})
     return lines.select(parsed.alias("r")).select("r.*")
 
 

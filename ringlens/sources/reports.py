@@ -22,14 +22,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringlens.functions.text import is_integer_text, not_blank
-from ringlens.schemas import CORRUPT_COLUMN, PROFILE_ATTRS, PROFILE_FIELDS, REPORT_SCHEMA
+from ringlens.schemas import PROFILE_ATTRS, PROFILE_FIELDS, REPORT_TYPE
 
-# Strict JSON: single-quoted strings are not JSON.
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE",
-                  "allowSingleQuotes": "false"}
+# Strict JSON: neither single-quoted strings nor NaN and infinities.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                  "allowNonNumericNumbers": "false"}
 
-# The characters JSON allows around a value.
-_JSON_SPACE = " \t\r\n"
+
+def wrapped_json(text: Column, kind: str) -> Column:
+    """``text`` parsed as the only element of an array inside one more object.
+
+    The parser stops after the first complete value, so a second value or
+    stray text after an object goes unseen.  Inside the wrapper it breaks the
+    array, adds an element, or hides ``closed``; see ``only_object``.
+    """
+    whole = F.concat(F.lit('{"values":['), text, F.lit('],"closed":1}'))
+    return F.from_json(whole, f"values ARRAY<{kind}>, closed STRING", _PARSE_OPTIONS)
+
+
+def only_object(wrapped: Column) -> Column:
+    """The object of ``wrapped_json``, or NULL when the text is anything else."""
+    alone = (F.size(wrapped["values"]) == 1) & (wrapped["closed"] == "1")
+    return F.when(alone, wrapped["values"][0])
 
 
 def _calls_usable(task: Column) -> Column:
@@ -44,58 +58,43 @@ def _calls_usable(task: Column) -> Column:
     )
 
 
-def spread_lines(lines: DataFrame, target: int | None = None) -> DataFrame:
-    """Spread report lines over the cluster before parsing, when needed.
+def _owner(text: Column, line: Column) -> Column:
+    """``user_mobile`` where it is a JSON string or number, else NULL.
 
-    Parsing JSON is the costliest step, and a small input may arrive in a
-    few Parquet row groups, which would leave most cores idle.  When the scan
-    has fewer partitions than the cluster has cores, lines are
-    hash-partitioned on their (batch_file, line_no) key into ``target``
-    partitions (default: four per core).  An input that already gives every
-    core work is left as it is, so large inputs never shuffle raw text.
+    Objects, lists and booleans arrive as their JSON text.  Only where the
+    text looks like one of those is the line read again for the value's type.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    want = target or 4 * cores
-    keys = [c for c in ("batch_file", "line_no") if c in lines.columns]
-    return lines.repartition(want, *keys) if keys else lines.repartition(want)
+    other = F.coalesce(text.rlike(r"\A(?:[{\[]|(?:true|false)\z)"), F.lit(False))
+    value = F.try_variant_get(F.try_parse_json(line), "$.user_mobile", "variant")
+    return F.when(~other, text).when(F.schema_of_variant(value) == "STRING", text)
 
 
-def parse_lines(lines: DataFrame, spread: bool = True) -> DataFrame:
+def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """Parse every non-blank line; copies of a line are not removed here.
 
     Output: the input's columns but ``value``'s text is kept as ``value``, plus
     ``report_hash`` (MD5 of the line's UTF-8 bytes), ``report`` (the parsed
     struct, NULL for bad JSON), ``user_mobile`` and the three flags.  Columns a
     caller does not use are pruned by Catalyst, so the hash is computed only
-    when needed.  With ``spread``, a small input is first spread over the
-    cluster (see ``spread_lines``).
+    when needed.  ``partitions`` spreads the lines over that many tasks first:
+    a few large Parquet row groups would leave cores idle, at the price of a
+    shuffle of the raw text.
     """
-    if spread:
-        lines = spread_lines(lines)
+    if partitions:
+        lines = lines.repartition(partitions)
     keep = [c for c in lines.columns if c != "value"]
     parsed = (lines.where(not_blank("value"))
               .select(*keep, "value",
                       F.inline(F.array(F.struct(
-                          F.from_json("value", REPORT_SCHEMA, _PARSE_OPTIONS).alias("_r"))))))
-    r = F.col("_r")
-    # The parser stops after the first complete value, so text after the
-    # closing brace is caught by looking at the end of the line.  A
-    # corrupt-record marker is also set for objects with a wrong-shaped
-    # field; only for those rare rows is the line re-read, as a map of raw
-    # texts, which any JSON object is and nothing else is.
-    ends_object = F.rtrim(F.col("value"), F.lit(_JSON_SPACE)).endswith("}")
-    as_object = F.from_json("value", "MAP<STRING, STRING>", {"allowSingleQuotes": "false"})
-    bad_json = (~ends_object
-                | F.when(r[CORRUPT_COLUMN].isNotNull(), as_object.isNull()).otherwise(F.lit(False)))
+                          wrapped_json(F.col("value"), REPORT_TYPE).alias("_r"))))))
+    report = only_object(F.col("_r"))
     flagged = parsed.select(
         *keep, "value",
         F.md5(F.col("value")).alias("report_hash"),
-        bad_json.alias("bad_json"),
-        F.when(~bad_json, r).alias("report"),
+        report.isNull().alias("bad_json"),
+        report.alias("report"),
     )
-    owner = F.col("report.user_mobile")
+    owner = _owner(F.col("report.user_mobile"), F.col("value"))
     return flagged.select(
         *keep, "value", "report_hash", "report",
         owner.alias("user_mobile"),

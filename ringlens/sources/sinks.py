@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringlens.session import fresh_path
+
 
 def write_csv(df: DataFrame, path: str, parts: int | None = None,
               mode: str = "errorifexists") -> None:
@@ -22,9 +24,21 @@ def write_csv(df: DataFrame, path: str, parts: int | None = None,
     out = df if parts is None else df.repartition(parts)
     (out.write.mode(mode).option("header", "false")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .option("escape", '"')
      .csv(path))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared state folder and read it back.
+
+    Every executor sees those files, so a lost executor repeats single tasks
+    only; the next plan knows the table's size and shuffles it like any scan.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def compact_parts(spark: SparkSession, src: str, dst: str, parts: int = 1) -> DataFrame:
     """Merge the text part files under ``src`` into ``parts`` files at ``dst``.
 

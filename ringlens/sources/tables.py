@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 REPORT_LINES = "report_lines"
@@ -20,13 +20,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def report_lines(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """Raw carrier report lines: batch_file, line_no, received_at, value.
 
-    ``month`` (``YYYY-MM``) keeps only the upload files of that month; the
-    prefix filter reaches the Parquet scan as a pushed-down predicate.
+    ``month`` (``YYYY-MM``) keeps only the upload files of that month.
     """
     lines = read_table(spark, data_dir, REPORT_LINES)
-    if month is not None:
-        lines = lines.where(F.col("batch_file").startswith(f"{month}/"))
-    return lines
+    return lines if month is None else of_month(lines, month)
+
+
+def of_month(lines: DataFrame, month: str) -> DataFrame:
+    """Lines whose file name is ``month`` up to its first slash, if it has one.
+
+    The empty month also stands for lines without a file name.  The tests
+    reach the Parquet scan as pushed-down predicates.
+    """
+    file = F.col("batch_file")
+    named = (file == month) | file.startswith(f"{month}/")
+    return lines.where(named if month else named | file.isNull())
 
 
 def overdue_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,11 +54,25 @@ def number_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw text upload files (a path or a glob) as lines.
+    """Read raw text upload files (a path or a glob) as report lines.
+
+    Files lie in one folder per month.  Returns ``batch_file`` (the file's
+    folder and name, as ``YYYY-MM/name``), ``line_no`` (from 1 in each file)
+    and ``value`` (one line), the shape that every job on report lines expects.
+    Blank lines are kept here; the parser drops them.
 
-    Returns ``batch_file`` (the file's path) and ``value`` (one line), the
-    shape the report parser expects.  Blank lines are kept here; the parser
-    drops them.
+    Large files are read in splits, so the lines are counted per split first.
+    That table, one row per split, is broadcast; the text is not shuffled.
     """
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("batch_file"), "value"))
+    lines = spark.read.text(path).select(
+        F.array_join(F.slice(F.split("_metadata.file_path", "/"), -2, 2), "/").alias("batch_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"), "value")
+    splits = lines.groupBy("batch_file", "_start").agg(F.min("_id").alias("_first"),
+                                                       F.count(F.lit(1)).alias("_n"))
+    earlier = F.sum("_n").over(Window.partitionBy("batch_file").orderBy("_start")
+                               .rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("batch_file", "_start",
+                           (F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return (lines.join(F.broadcast(shifts), ["batch_file", "_start"])
+            .select("batch_file", (F.col("_id") + F.col("_shift")).alias("line_no"), "value"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringlens.sources.reports import only_object, wrapped_json
+
 
 def load_watchlist(lists: DataFrame, doc_column: str = "doc") -> DataFrame:
     """Distinct non-NULL values of all list objects, as ``user_mobile``.
@@ -19,7 +21,7 @@ def load_watchlist(lists: DataFrame, doc_column: str = "doc") -> DataFrame:
     A string value is taken as is (not trimmed), a number as its JSON text;
     a document that is not a JSON object contributes nothing.
     """
-    values = F.map_values(F.from_json(F.col(doc_column), "MAP<STRING, STRING>"))
+    values = F.map_values(only_object(wrapped_json(F.col(doc_column), "MAP<STRING, STRING>")))
     return (lists.select(F.explode(values).alias("user_mobile"))
             .where(F.col("user_mobile").isNotNull())
             .distinct())

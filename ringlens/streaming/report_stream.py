@@ -13,19 +13,21 @@ its own folders, and the checkpoint makes every file be read exactly once
 across stops and restarts.  No streaming state store is needed: the current
 table is the per-key ``max`` of the winners over all epochs, the same
 order-independent merge the batch dedup uses, so late and repeated reports
-merge instead of being dropped.  ``compact`` folds the epochs into one
-snapshot when their number grows.
+merge instead of being dropped.  ``compact`` folds the epochs so far into one
+snapshot, and reads then start from the newest snapshot.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.operators.calls import CALL_KEY
 from ringlens.plans.batches import call_candidates, calls_view
+from ringlens.session import path_exists
 from ringlens.sources import reports as rep
+from ringlens.sources.sinks import stored
+from ringlens.sources.tables import REPORT_LINES
 
 LINE_SCHEMA = "batch_file STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, value STRING"
 
@@ -33,30 +35,23 @@ LINE_SCHEMA = "batch_file STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, val
 def _apply_epoch(state_dir: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         from ringlens.plans.builds import stage_reports
-        parsed = stage_reports(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
-             .write.mode("overwrite").json(f"{state_dir}/quarantine/epoch={epoch}"))
-            (call_candidates(parsed)
-             .write.mode("overwrite").parquet(f"{state_dir}/calls/epoch={epoch}"))
-        finally:
-            parsed.unpersist()
+        parsed = stored(stage_reports(batch), "staged-reports")
+        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
+         .write.mode("overwrite").json(f"{state_dir}/quarantine/epoch={epoch}"))
+        (call_candidates(parsed)
+         .write.mode("overwrite").parquet(f"{state_dir}/calls/epoch={epoch}"))
     return apply
 
 
 def run_report_stream(spark: SparkSession, source: str, state_dir: str,
-                      files_per_batch: int | None = None, available_now: bool = True,
-                      file_pattern: str | None = None):
-    """Start (or resume) the stream from folder ``source`` into ``state_dir``.
-
-    ``file_pattern`` (a glob on file names) picks the report-line files when
-    the folder holds other tables too.  With ``available_now`` the query
-    processes what has arrived and stops; otherwise it keeps running and the
-    caller owns the returned query.
+                      files_per_batch: int | None = None, available_now: bool = True):
+    """Start (or resume) the stream from ``source`` into ``state_dir``.
+
+    ``source`` is a folder of report-line files, or a glob of files or folders.
+    With ``available_now`` the query processes what has arrived and stops;
+    otherwise it keeps running and the caller owns the returned query.
     """
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = reader.parquet(source)
@@ -69,22 +64,40 @@ def run_report_stream(spark: SparkSession, source: str, state_dir: str,
     return query
 
 
+def _winners(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per call key, the winner of the newest snapshot and the epochs after it."""
+    found = spark.read.parquet(f"{state_dir}/calls")
+    log = f"{state_dir}/_snapshots"
+    if path_exists(spark, log):
+        newest = spark.read.json(log, "path STRING, epoch BIGINT").orderBy(F.desc("epoch")).first()
+        found = found.where(F.col("epoch") > newest["epoch"]).drop("epoch")
+        found = found.unionByName(spark.read.parquet(newest["path"]))
+    return found.groupBy(*CALL_KEY).agg(F.max("w").alias("w"))
+
+
 def current_calls(spark: SparkSession, state_dir: str) -> DataFrame:
     """The deduplicated call table as of the last committed epoch."""
-    winners = spark.read.parquet(f"{state_dir}/calls")
-    return calls_view(winners.groupBy(*CALL_KEY).agg(F.max("w").alias("w")))
+    return calls_view(_winners(spark, state_dir))
 
 
-def compact(spark: SparkSession, state_dir: str, snapshot_dir: str) -> DataFrame:
-    """Fold all epochs into one snapshot of winners at ``snapshot_dir``."""
-    winners = spark.read.parquet(f"{state_dir}/calls")
-    winners.groupBy(*CALL_KEY).agg(F.max("w").alias("w")).write.parquet(snapshot_dir)
-    return calls_view(spark.read.parquet(snapshot_dir))
+def compact(spark: SparkSession, state_dir: str) -> None:
+    """Fold all epochs so far into one snapshot, which later reads start from.
+
+    Run it between runs of the stream.  The snapshot is listed once it is
+    complete, so a failed call changes nothing.
+    """
+    epoch = spark.read.parquet(f"{state_dir}/calls").agg(F.max("epoch")).first()[0]
+    if epoch is None:
+        return
+    path = f"{state_dir}/snapshots/{epoch}"
+    _winners(spark, state_dir).write.mode("errorifexists").parquet(path)
+    spark.createDataFrame([(path, int(epoch))], "path STRING, epoch BIGINT").write.mode("append").json(f"{state_dir}/_snapshots")
 
 
 def stream_report_calls(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the stream over a data folder's report lines and return the calls table."""
     from ringlens.session import fresh_path
     state = state_dir or fresh_path(spark, "report-stream")
-    run_report_stream(spark, data_dir, state, file_pattern="report_lines.parquet")
+    # As a glob, the table may be one file or a folder of part files.
+    run_report_stream(spark, f"{data_dir.rstrip('/')}/{REPORT_LINES}[.]parquet", state)
     return current_calls(spark, state)
