@@ -155,17 +155,14 @@ def non_mobile_class_counts(calls: DataFrame, prefixes: DataFrame) -> DataFrame:
     return keyed.groupBy("user_mobile", kind.alias("kind")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def approx_contact_counts(human: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per owner, a HyperLogLog++ estimate of distinct other numbers.
-
-    ``rsd`` is the relative standard deviation of the sketch.  At 0.005 the
-    sketch has 2^16 registers: small contact sets are counted by linear
-    counting with almost no collisions (a 5% error on 18 contacts would
-    already be a miss of one), and large ones sit many deviations inside 5%.
-    Sketches merge on the map side, so an owner with millions of calls never
-    holds them in one buffer; the price is about 50 KB of sketch per owner
-    and task.
+def approx_contact_counts(human: DataFrame, size: int = 14) -> DataFrame:
+    """Per owner, a HyperLogLog estimate of distinct other numbers.
+
+    The sketch has at most 2^``size`` registers and starts as a short list of
+    hashes, so it stays small and exact for ordinary owners.  Sketches merge
+    on the map side, so an owner with millions of calls never holds them in
+    one buffer.
     """
+    sketch = F.hll_sketch_agg("call_other_number", size)
     return (human.groupBy("user_mobile")
-            .agg(F.approx_count_distinct("call_other_number", rsd).cast("double")
-                 .alias("n_contacts_approx")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_contacts_approx")))

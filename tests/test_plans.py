@@ -35,14 +35,12 @@ def test_no_python_and_no_pairing(spark, data_root, module, name):
 
 def test_reports_are_parsed_once(spark, data_root):
     plan = _plan(reports.dedup_calls(spark, os.path.join(data_root, "sf0.001")))
-    # The report schema is parsed once per line; the only other parse is the
-    # re-read of corrupt-marked lines inside a CASE WHEN.
-    assert plan.count("from_json(StructField(user_mobile") == 1
+    assert plan.count("from_json(") == 1
 
 
 def test_month_filter_reaches_the_scan(spark, data_root):
     df = tables.report_lines(spark, os.path.join(data_root, "sf0.001"), "2024-03")
-    assert "PushedFilters: [IsNotNull(batch_file), StringStartsWith(batch_file,2024-03/)]" in _plan(df)
+    assert "PushedFilters: [Or(EqualTo(batch_file,2024-03),StringStartsWith(batch_file,2024-03/))]" in _plan(df)
 
 
 def test_exposure_scan_reads_only_the_edge_text(spark, data_root):
