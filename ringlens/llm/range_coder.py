@@ -22,7 +22,7 @@ import numpy as np
 
 #: Ids are below this.
 MAX_ID = 1 << 18
-LANES, LEAST_STEPS = 4096, 64
+LANES, LEAST_STEPS = 8192, 64
 
 _HEADER = struct.Struct("<IIII")
 _TOTAL, _COUNTS, _WEIGHT = 24, 20, 16  # bits: mixed distribution, order 0, weights
@@ -31,7 +31,7 @@ _U = np.uint64
 _MASK = _U((1 << 48) - 1)
 _LOW = _U(1 << 32)
 _LOW_BITS, _DIGIT = _U(32), _U(16)
-_RECORD = 3  # longest record of hits
+_RECORD = 3  # longest record of hits, in the two low bits of a guess
 
 
 class _Model:
@@ -42,8 +42,7 @@ class _Model:
         self.seen = np.zeros(size, np.int64)
         self.fresh: list[np.ndarray] = []
         self.steps = 0
-        self.guess = np.zeros(size + _CONTEXTS, np.int64)
-        self.record = np.zeros(size + _CONTEXTS, np.int64)
+        self.guesses = np.zeros(size + _CONTEXTS, np.int32)
         self.hits = np.full((32, 3), 1.0)  # order 1, order 2, neither
         self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
         self._count()
@@ -55,15 +54,15 @@ class _Model:
         share = 1 + self.seen * ((1 << _COUNTS) - self.size) // max(int(self.seen.sum()), 1)
         self.cumulative = np.concatenate([[0], np.cumsum(share)])
         self.cumulative[-1] = 1 << _COUNTS
+        self.owner: np.ndarray | None = None
 
     def mix(self) -> None:
         """Set both guesses and the three weights of every lane."""
         self.one = self.last
         self.two = self.size + (((self.before * 0x2C1B3C6D + self.last * 0x297A2D39) >> 7) & (_CONTEXTS - 1))
-        self.guess1, self.guess2 = self.guess[self.one], self.guess[self.two]
-        self.record1, self.record2 = self.record[self.one], self.record[self.two]
-        self.same = self.guess1 == self.guess2
-        self.state = self.record1 * 4 + self.record2 + 16 * self.same
+        self.known1, self.known2 = self.guesses[self.one], self.guesses[self.two]
+        self.guess1, self.guess2 = self.known1 >> 2, self.known2 >> 2
+        self.state = (self.known1 & _RECORD) * 4 + (self.known2 & _RECORD) + 16 * (self.guess1 == self.guess2)
         share = self.hits / self.hits.sum(axis=1, keepdims=True) * (15 / 16)
         weights = (share[:, :2] * (1 << _WEIGHT)).astype(np.int64)
         weights[16:, 0] = 0
@@ -92,16 +91,18 @@ class _Model:
         ids = np.where(is_low, low, high)
         other = np.flatnonzero(~is_low & ~is_high)
         place = (((value[other] + 1) << (_COUNTS + _WEIGHT - _TOTAL)) - 1) // self.rest[other]
-        ids[other] = np.searchsorted(self.cumulative, place, side="right") - 1
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(self.size), np.diff(self.cumulative))
+        ids[other] = self.owner[place]
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
         hit1, hit2 = self.guess1 == ids, self.guess2 == ids
         outcome = np.where(hit2, 1, np.where(hit1, 0, 2))
         self.hits += np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
-        for context, guess, record, hit in ((self.one, self.guess1, self.record1, hit1), (self.two, self.guess2, self.record2, hit2)):
-            self.guess[context] = np.where(hit | (record > 0), guess, ids)
-            self.record[context] = np.where(hit, np.minimum(record + 1, _RECORD), np.maximum(record - 1, 0))
+        for context, known, hit in ((self.one, self.known1, hit1), (self.two, self.known2, hit2)):
+            record = known & _RECORD
+            self.guesses[context] = np.where(hit, known + (record < _RECORD), np.where(record > 0, known - 1, ids << 2))
         self.before, self.last = self.last, ids
         self.fresh.append(ids)
         self.steps += 1

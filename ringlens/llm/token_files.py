@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,11 @@ from ringlens.llm.words import groups, text_bytes
 #: A block is closed once it holds this many ids; one document is never divided.
 BLOCK_IDS = 1 << 21
 #: Pieces of text whose ids each worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+
+LETTERS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+#: Neither part of contractions nor of the names of special ids, such as <|endoftext|>.
+MARKS = np.isin(np.arange(256), list(b'\n!"#$%&()*,.:;?'))
 
 FILE = "shard int, block int, before long, doc_ids array<long>, lengths array<long>, ids binary"
 
@@ -31,9 +36,10 @@ FILE = "shard int, block int, before long, doc_ids array<long>, lengths array<lo
 class TextEncoder:
     """Ids of many texts with one tokenizer of the tokenizers library.
 
-    Byte-level tokenizers never join a space with the characters before it, so
-    texts can be cut before each space that a visible character follows. Every
-    distinct piece is encoded once.
+    Byte-level tokenizers never join a space with the characters before it, nor a
+    letter with a punctuation mark or line end after it. Texts are cut at these
+    places (if a visible character follows the space), and every distinct piece
+    is encoded once.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -47,24 +53,32 @@ class TextEncoder:
         data, text_at = text_bytes(texts)
         if not len(data):
             return [np.zeros(0, np.uint32)] * len(texts)
-        after = data[1:]
+        before, after = data[:-1], data[1:]
         # beyond ASCII, bytes C2 and E1 to E3 may begin other kinds of white space
         visible = (after > 32) & (after != 127) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
-        cuts = np.unique(np.concatenate([text_at[:-1], np.flatnonzero((data[:-1] == 32) & visible)]))
-        cuts = cuts[cuts < len(data)]
-        raw, bounds = data.tobytes(), [*cuts.tolist(), len(data)]
-        pieces = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
+        cut = np.append((before == 32) & visible, [False, True])
+        cut[1:-1] |= LETTERS[before] & MARKS[after]
+        cut[text_at] = True
+        cuts = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(np.ascontiguousarray(data))]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = self._known
-        new = list({p for p in pieces if p not in known})
+        new = [p for p in distinct if p not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list(set(pieces))
+            new = distinct
         for piece, found in zip(new, self._tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
             known[piece] = np.array(found.ids, np.uint32).tobytes()
-        coded = [known[p] for p in pieces]
-        ids = np.frombuffer(b"".join(coded), np.uint32)
-        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(len, coded), np.int64, len(coded)) // 4)])
-        return np.split(ids, ends[np.searchsorted(cuts, text_at[1:-1])])
+        _, ends, ids = pa.array([known[p] for p in distinct], pa.large_binary()).take(pieces.indices).buffers()
+        ends = np.frombuffer(ends, np.int64, len(cuts)) // 4
+        return np.split(np.frombuffer(ids, np.uint32, ends[-1]), ends[np.searchsorted(cuts, text_at[1:-1])])
+
+
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_file: str) -> TextEncoder:
+    """One encoder per worker process, so that its later tasks know the pieces of earlier ones."""
+    return TextEncoder(tokenizer_file)
 
 
 def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -76,7 +90,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file)
         shard, block, before, held = TaskContext.get().partitionId(), 0, 0, 0
         doc_ids: list[int | None] = []
         parts: list[np.ndarray] = []
