@@ -39,12 +39,40 @@ def mod97(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+#: Letters and digits in the account numbers of each country, by length.
+ACCOUNT_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+
+
+def account_ends(text: str) -> list[int]:
+    """Ends of words where an account number at the start of text can end, the last first.
+
+    The country's length leaves one at most; countries without a known length
+    can end at any word.
+    """
+    length = ACCOUNT_LENGTHS.get(text[:2])
+    ends = [i for i in range(len(text), 14, -1) if i == len(text) or text[i] == " "]
+    sizes = [i - text.count(" ", 0, i) for i in ends]
+    return [i for i, n in zip(ends, sizes) if (n == length if length else n >= 15)]
+
+
 class Kind(NamedTuple):
+    """`ends`, if given, lists where a span may end within a match; what follows it is searched again."""
+
     name: str
     pattern: str
     valid: Callable[[str], bool]
     score: float
     context: str = ""
+    ends: Callable[[str], list[int]] | None = None
 
 
 #: The first four are certain by themselves. In `email` and `ip`, a match starts
@@ -55,7 +83,7 @@ KINDS = (
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda s: all(len(x.lstrip("0")) <= 3 and int(x[-4:]) <= 255 for x in s.split(".")), 0.6),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda s: 12 <= len(digits(s)) <= 19 and luhn(s), 0.7, "card credit debit visa karte carte tarjeta"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15, 0.7, "phone tel call telefon téléphone teléfono"),
-    Kind("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", mod97, 0.7, "iban account konto compte cuenta"),
+    Kind("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", mod97, 0.7, "iban account konto compte cuenta", account_ends),
     Kind(
         "local_phone", r"(?<![+0-9A-Za-z.\x20-]|\+[0-9]\x20)\x20?+\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda s: True, 0.3,
         "phone tel call mobile telefon téléphone teléfono",
@@ -71,10 +99,16 @@ def find_spans(text: str, kinds: tuple[tuple[Kind, regex.Pattern, regex.Pattern
     """Spans of one text by start, then in the order of the kinds; ends are exclusive."""
     found = []
     for order, (kind, pattern, context) in enumerate(kinds):
-        for match in pattern.finditer(text):
-            if not kind.valid(match[0]):
+        free = 0
+        for match in pattern.finditer(text, overlapped=kind.ends is not None):
+            start = match.start()
+            if start < free:
+                continue
+            ends = kind.ends(match[0]) if kind.ends else [len(match[0])]
+            end = next((start + n for n in ends if kind.valid(match[0][:n])), None)
+            if end is None:
                 continue
-            start, end = match.span()
+            free = end
             start += len(match[0]) - len(match[0].lstrip(" "))
             score = kind.score
             if context and (context.search(text, max(start - CONTEXT_CHARS, 0), start) or context.search(text, end, end + CONTEXT_CHARS)):
