@@ -77,7 +77,8 @@ class Kind(NamedTuple):
 
 #: The first four are certain by themselves. In `email` and `ip`, a match starts
 #: where a run of its first characters or the search itself starts, so long runs
-#: are read once.
+#: are read once. A local phone number is not the end of a longer number, nor of
+#: an international one.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", lambda s: True, 0.9),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda s: all(len(x.lstrip("0")) <= 3 and int(x[-4:]) <= 255 for x in s.split(".")), 0.6),
@@ -85,7 +86,9 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15, 0.7, "phone tel call telefon téléphone teléfono"),
     Kind("account", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}\b", mod97, 0.7, "iban account konto compte cuenta", account_ends),
     Kind(
-        "local_phone", r"(?<![+0-9A-Za-z.\x20-]|\+[0-9]\x20)\x20?+\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda s: True, 0.3,
+        "local_phone",
+        r"(?=[(0-9])(?<![+0-9]|[0-9][.-])(?<!\+[0-9](?:[\x20().-]?[0-9]){0,4}[\x20().-]{1,2})(?:\([0-9]{3}\)|[0-9]{3}\)?)[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
+        lambda s: True, 0.3,
         "phone tel call mobile telefon téléphone teléfono",
     ),
     Kind("social_number", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda s: s[:3] not in ("000", "666") and s[0] != "9", 0.3, "ssn social security"),
@@ -109,7 +112,6 @@ def find_spans(text: str, kinds: tuple[tuple[Kind, regex.Pattern, regex.Pattern
             if end is None:
                 continue
             free = end
-            start += len(match[0]) - len(match[0].lstrip(" "))
             score = kind.score
             if context and (context.search(text, max(start - CONTEXT_CHARS, 0), start) or context.search(text, end, end + CONTEXT_CHARS)):
                 score = min(score + CONTEXT_BONUS, 1.0)
