@@ -9,6 +9,7 @@ smoothed towards those of its domain, and these towards the whole corpus.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,8 +22,10 @@ from ringlens.llm.tables import stored
 from ringlens.llm.words import groups, text_bytes
 
 SLOT_BITS = 14
-#: At most this many languages are learnt, the most frequent first.
-LANGUAGES = 200
+#: While learning, a task holds counts of this many languages before it passes them on.
+HELD = 200
+#: Scores that a task works out at once: texts times languages.
+SCORES = 4_000_000
 #: Neighbouring trigrams are not independent: a text weighs as much as this many at most.
 EVIDENCE = 40.0
 #: How often markup and country suffixes name the right language.
@@ -40,38 +43,53 @@ def _slots(data: np.ndarray) -> np.ndarray:
 
 
 def learn(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages and the log probability of each slot in them, from all rows of texts (text, lang)."""
-    common = texts.where("lang IS NOT NULL").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = sorted(r["lang"] for r in common)
-    if not languages:
-        return [], np.zeros((0, 1 << SLOT_BITS), np.float32)
+    """All languages of texts (text, lang) and the log probability of each slot in them.
+
+    The model takes 64 KB per language, whatever the number of texts.
+    """
+
+    def passed_on(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for language, total in held.items():
+            slot = np.union1d(np.flatnonzero(total), [0])  # languages without trigrams have a row too
+            yield pa.RecordBatch.from_arrays([pa.array([language] * len(slot)), pa.array(slot), pa.array(total[slot])], ["lang", "slot", "n"])
+        held.clear()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), 1 << SLOT_BITS), np.int64)
+        held: dict[str, np.ndarray] = {}
         for batch in groups(batches):
             data, text_at = text_bytes(batch.column("text"))
-            if len(data) < 3:
-                continue
-            slots, names = _slots(data), batch.column("lang").to_pylist()
-            for i, language in enumerate(languages):
-                mine = [slots[a : max(b - 2, a)] for a, b, name in zip(text_at, text_at[1:], names) if name == language]
-                if mine:
-                    total[i] += np.bincount(np.concatenate(mine), minlength=1 << SLOT_BITS)
-        language, slot = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(slot), pa.array(total[language, slot])], ["language", "slot", "n"])
-
-    counts = np.full((len(languages), 1 << SLOT_BITS), 0.5)
-    found = texts.select("text", "lang").mapInArrow(count, "language long, slot long, n long").groupBy("language", "slot").agg(F.sum("n").alias("n"))
-    for r in found.collect():
-        counts[r["language"], r["slot"]] += r["n"]
-    return languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+            slots = _slots(data) if len(data) > 2 else np.zeros(0, np.int64)
+            texts_of = defaultdict(list)
+            for a, b, language in zip(text_at, text_at[1:], batch.column("lang").to_pylist()):
+                texts_of[language].append(slots[a : max(b - 2, a)])
+            for language, mine in texts_of.items():
+                if language not in held:
+                    if len(held) == HELD:
+                        yield from passed_on(held)
+                    held[language] = np.zeros(1 << SLOT_BITS, np.int64)
+                held[language] += np.bincount(np.concatenate(mine), minlength=1 << SLOT_BITS)
+        yield from passed_on(held)
+
+    def weigh(found: pa.Table) -> pa.Table:
+        counts = np.full(1 << SLOT_BITS, 0.5)
+        counts[found.column("slot").to_numpy()] += found.column("n").to_numpy()
+        return pa.table({"lang": found.column("lang")[:1], "weights": pa.array([np.log(counts / counts.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+    counted = texts.where("lang IS NOT NULL").select("text", "lang").mapInArrow(count, "lang string, slot long, n long")
+    learnt = counted.groupBy("lang", "slot").agg(F.sum("n").alias("n")).groupBy("lang").applyInArrow(weigh, "lang string, weights binary")
+    rows = sorted(learnt.collect(), key=lambda r: r["lang"])
+    model = np.zeros((len(rows), 1 << SLOT_BITS), np.float32)
+    for i, r in enumerate(rows):
+        model[i] = np.frombuffer(r["weights"], np.float32)
+    return [r["lang"] for r in rows], model
 
 
 def text_scores(rows: DataFrame, model: np.ndarray) -> DataFrame:
     """rows without text, with `scores`: the log likelihood of each language, at most EVIDENCE trigrams strong."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in groups(batches):
+        step = max(SCORES // len(model), 1)
+        for batch in (group.slice(at, step) for group in groups(batches) for at in range(0, group.num_rows, step)):
             data, text_at = text_bytes(batch.column("text"))
             slots = _slots(data) if len(data) > 2 else np.zeros(0, np.int64)
             start, end = np.minimum(text_at[:-1], len(slots)), np.clip(text_at[1:] - 2, text_at[:-1], None)
@@ -102,7 +120,8 @@ def declared_language(html: Column) -> Column:
 def _named(languages: Column, name: Column, right: float, n: int) -> Column:
     """Log likelihood of a stated language under each language; neutral if it is missing or unknown."""
     other = np.log((1 - right) / max(n - 1, 1))
-    return F.transform(languages, lambda x: F.when(F.array_contains(languages, name), F.when(x == name, float(np.log(right))).otherwise(float(other))).otherwise(0.0))
+    stated = F.transform(languages, lambda x: F.when(x == name, float(np.log(right))).otherwise(float(other)))
+    return F.when(F.array_contains(languages, name), stated).otherwise(F.array_repeat(F.lit(0.0), n))
 
 
 def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFrame:
@@ -127,14 +146,16 @@ def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
 
     def shares(of: DataFrame, key: list[str], above: Column) -> Column:
         """Per language: its count plus SMOOTHING times the share above, as a share."""
-        counts = [F.coalesce(F.sum(F.when(F.col("best") == i + 1, F.col("n"))), F.lit(0)) for i in range(n)]
-        listed = of.groupBy(*key).agg(F.array(*counts).alias("counts"), F.first(above).alias("above"))
+        found = of.groupBy(*key, "best").agg(F.sum("n").alias("n"), F.first(above).alias("above"))
+        found = found.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("best", "n"))).alias("found"), F.first("above").alias("above"))
+        counts = F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0)))
+        listed = found.select(*key, counts.alias("counts"), "above")
         total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x) + SMOOTHING
         return listed.select(*key, F.zip_with("counts", "above", lambda c, p: (c + SMOOTHING * p) / total).alias("prior"))
 
-    flat = F.array(*[F.lit(1.0 / n)] * n)
+    flat = F.array_repeat(F.lit(1.0 / n), n)
     whole = shares(seen, [], flat).withColumnRenamed("prior", "above")
-    whole = F.array(*(F.lit(float(x)) for x in (whole.first()["above"] or [1.0 / n] * n)))
+    whole = F.lit(np.array(whole.first()["above"] or [1.0 / n] * n))
     domains = shares(seen.where("_domain IS NOT NULL"), ["_domain"], whole).withColumnRenamed("prior", "_above")
     hosts = shares(seen.where("host IS NOT NULL").join(domains, "_domain"), ["host"], F.col("_above"))
     fused = scored.join(hosts, "host", "left").withColumn("scores", F.zip_with("scores", F.coalesce("prior", whole), lambda s, p: s + F.log(p)))

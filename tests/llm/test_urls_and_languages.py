@@ -1,9 +1,11 @@
 """URL verdicts on a made-up web, and languages of held-out documents."""
 
 import os
+import random
 
 import pytest
 
+from ringlens.llm import languages
 from ringlens.llm.languages import declared_language, identify, learn, visible_text
 from ringlens.llm.url_filter import Rule, judge_urls
 from pyspark.sql import functions as F
@@ -36,17 +38,31 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
 def test_held_out_documents_and_other_evidence(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND length(text) > 40")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
-    languages, model = learn(docs.where(half == 0))
+    known, model = learn(docs.where(half == 0))
     rows = docs.where(half == 1).select("lang", "text", F.lit(None).cast("string").alias("declared"), F.lit(None).cast("string").alias("host"))
-    found = identify(rows, languages, model).collect()
+    found = identify(rows, known, model).collect()
     assert sum(r["lang"] == r["language"] for r in found) >= 0.97 * len(found)
     odd = [("a", "", "fr", None), ("b", None, None, "shop.example.de"), ("c", "", "xx", "x.fr"), *[("d", "", "es", "foro.example.net")] * 30, ("e", "", None, "foro.example.net"), ("f", "", None, "www.example.net")]
-    found = {r["name"]: r["language"] for r in identify(spark.createDataFrame(odd, "name string, text string, declared string, host string"), languages, model).collect()}
+    found = {r["name"]: r["language"] for r in identify(spark.createDataFrame(odd, "name string, text string, declared string, host string"), known, model).collect()}
     assert found == {"a": "fr", "b": "de", "c": "fr", "d": "es", "e": "es", "f": "es"}
-    assert identify(rows.limit(0), languages, model).count() == 0
+    assert identify(rows.limit(0), known, model).count() == 0
     assert identify(rows.limit(3), *learn(docs.limit(0))).where("language IS NULL").count() == 3
 
 
+def test_every_language_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(languages, "HELD", 7)
+    monkeypatch.setattr(languages, "SCORES", 1000)
+    rng = random.Random(3)
+    # 260 made-up languages, each with words of its own; the last ones have the fewest texts
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(12)] for i in range(260)}
+    rows = [(" ".join(rng.choices(w, k=30)), name) for i, (name, w) in enumerate(words.items()) for _ in range(1 + (i < 200))]
+    names, model = learn(spark.createDataFrame([*rows, (None, "none"), ("a text", None)], "text string, lang string"))
+    assert names == [*words, "none"] and model.shape[0] == 261
+    unseen = [(" ".join(rng.choices(w, k=15)), name, None, f"{name}.example.org") for name, w in words.items()]
+    found = identify(spark.createDataFrame(unseen, "text string, lang string, declared string, host string"), names, model).collect()
+    assert len(found) == 260 and all(r["language"] == r["lang"] for r in found)
+
+
 @pytest.mark.parametrize("html,text,lang", [
     ('<html class="a" lang="de-AT"><style>p{}</style><script>var x="<p>";</script><!-- c --><p>Guten<br>Tag', "Guten Tag", "de"), ("", "", None), (None, "", None), ("<p>a", "a", None),
 ])
