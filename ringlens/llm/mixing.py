@@ -4,7 +4,7 @@ The mix is made of equal blocks of words. Blocks are allocated to sources by
 highest quotients, then to the shards of each source, so every shard gets an
 integer quota. The documents of a shard lie in seeded random order on one line of
 words; the quota is filled with whole passes over the line and one run of
-neighbouring blocks from a seeded place. Only the first and last document of
+neighbouring words from a seeded place. Only the first and last document of
 that run can be taken in part.
 
 All steps are DataFrame expressions. A shard holds about SHARD_WORDS words, so a
@@ -91,13 +91,13 @@ def mix(docs: DataFrame, sources: DataFrame, seed: int = 0, max_repeats: int = M
     )
     shards = placed.groupBy("_source", "_shard").agg(F.sum("size").alias("_words"), F.first("_seats").alias("_seats"))
     shards = apportion(shards, ["_source"], "_shard", "_words", "_seats")
-    length = F.ceil(F.col("_words") / BLOCK_WORDS)
-    quota = F.least("quota", length * max_repeats)
+    length = F.col("_words")
+    quota = F.least(F.col("quota") * BLOCK_WORDS, length * max_repeats)
     run = F.when(length > 0, quota % length).otherwise(0)
     start = F.pmod(F.xxhash64(F.lit(seed), "_source", "_shard"), length - run + 1)
     shards = shards.select(
         F.col("_source").alias("_s"), F.col("_shard").alias("_h"), F.coalesce(F.floor(F.try_divide(quota, length)), F.lit(0)).alias("copies"),
-        (start * BLOCK_WORDS).alias("_from"), ((start + run) * BLOCK_WORDS).alias("_to"),
+        start.alias("_from"), (start + run).alias("_to"),
     ).withColumn("copies", F.col("copies").cast("long"))
     placed = placed.join(shards, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_shard") == F.col("_h")))
     line = Window.partitionBy("_source", "_shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")

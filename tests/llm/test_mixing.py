@@ -52,6 +52,14 @@ def test_takings_meet_the_targets(spark, monkeypatch, shard_words):
     assert sum(len(r["text"].split()) for r in texts.collect()) == sum(taken.values())
 
 
+@pytest.mark.parametrize("target", [200, 300, 500, 600])
+def test_small_sources_meet_targets_beyond_their_size(spark, target):
+    docs = spark.createDataFrame([(i, "small" if i < 4 else "big", 50) for i in range(104)], "doc_id long, source string, size long")
+    sources = spark.createDataFrame([("small", 200, float(target)), ("big", 5000, 5000.0)], "source string, source_size long, target double")
+    taken = sum(r["taken"] for r in mixing.mix(docs, sources).collect() if r["source"] == "small")
+    assert abs(taken - target) <= mixing.BLOCK_WORDS / 2
+
+
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, size long")
     assert mixing.mix(docs, mixing.targets(mixing.cycled_weights(docs))).count() == 0
