@@ -26,7 +26,7 @@ class Rule(NamedTuple):
 
 
 DAMPING = 0.85
-#: Ranks have settled when they change by less than this in total; they are stored every few rounds.
+#: Ranks have settled when each changes by less than this part of itself; they are stored every few rounds.
 TOLERANCE, ROUNDS = 1e-4, 5
 #: A host is blocked if its distrust is more than this many times its trust.
 RATIO = 3.0
@@ -69,7 +69,8 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """(kind, host, rank): personalised PageRank of each kind of seed.
 
     edges: kind, src, dst; seeds: kind, host, seed, which sum to 1 for each kind.
-    Rank that reaches a host without edges ends there.
+    Rank that reaches a host without edges ends there. A host reached since the
+    last look has changed by its whole rank, so every chain is followed to its end.
     """
     degree = edges.groupBy("kind", "src").agg(F.count("*").alias("degree"))
     edges = stored(edges.join(degree, ["kind", "src"]).withColumn("part", DAMPING / F.col("degree")), "host-edges")
@@ -81,8 +82,8 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             moved = edges.join(rank.withColumnRenamed("host", "src"), ["kind", "src"]).select("kind", F.col("dst").alias("host"), (F.col("part") * F.col("rank")).alias("rank"))
             rank = moved.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         rank = stored(rank, "host-ranks")
-        both = rank.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.abs(F.sum("rank")).alias("change"))
-        if (both.agg(F.sum("change")).first()[0] or 0) < TOLERANCE:
+        both = rank.unionByName(before.withColumn("rank", -F.col("rank"))).groupBy("kind", "host").agg(F.try_divide(F.abs(F.sum("rank")), F.max("rank")).alias("change"))
+        if (both.agg(F.max("change")).first()[0] or 0) < TOLERANCE:
             return rank
 
 

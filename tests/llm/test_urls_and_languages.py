@@ -35,6 +35,14 @@ def test_trust_follows_links_and_distrust_goes_back(spark):
     assert judge_urls(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0
 
 
+def test_long_chains_are_followed_beside_many_unlinked_seeds(spark):
+    chain = ["bad.net", *(f"farm{i}.com" for i in range(12))]
+    pages = [(f"http://{b}/", link(f"http://{a}/")) for a, b in zip(chain, chain[1:])] + [("http://bad.net/", ""), ("http://other.com/", "")]
+    unlinked = spark.range(20_000).selectExpr("concat('http://s', id, '.bad.net/') AS url", "'' AS html")
+    judged = judge_urls(spark.createDataFrame(pages, "url string, html string").union(unlinked), RULES)
+    assert [r["host"] for r in judged.where("verdict = 'allow'").collect()] == ["other.com"]
+
+
 def test_held_out_documents_and_other_evidence(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND length(text) > 40")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
