@@ -31,8 +31,6 @@ GROUP_BYTES = 4_000_000
 COMMON = 1 << 17
 SLOTS = 1 << 20
 _LAST = np.uint64(1 << 63)
-#: Bytes sent per window hash; anchors of 64 bits must agree as well.
-_SENT = 6
 
 
 def common_slots(docs: DataFrame) -> np.ndarray:
@@ -111,8 +109,7 @@ def _runs(docs: DataFrame, common: np.ndarray) -> DataFrame:
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             known = _later(keys, doc_ids[owner])
             first, last = _stretches(at, owner, known, np.where(known, np.uint64(0), anchor))
-            sent = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :_SENT])
-            data = [b"" if known[a] else sent[a : b + 1].tobytes() for a, b in zip(first, last)]
+            data = [b"" if known[a] else keys[a : b + 1].tobytes() for a, b in zip(first, last)]
             start = at[first] - words.first[owner[first]]
             length = pa.array(np.where(known[first], last - first + 1, 0))
             yield pa.RecordBatch.from_arrays(
@@ -147,11 +144,9 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Word intervals of windows that a document with a smaller id holds too."""
     for table in _met(batches):
         data = table.column("hashes").to_pylist()
-        size = np.array([len(x) // _SENT for x in data])
-        keys = np.zeros((int(size.sum()), 8), np.uint8)
-        keys[:, :_SENT] = np.frombuffer(b"".join(data), np.uint8).reshape(-1, _SENT)
+        size = np.array([len(x) // 8 for x in data])
         run = np.repeat(np.arange(len(size)), size)
-        key = keys.view(np.uint64)[:, 0] ^ mix(table.column("anchor").to_numpy().astype(np.uint64))[run]
+        key = np.frombuffer(b"".join(data), np.uint64) ^ mix(table.column("anchor").to_numpy().astype(np.uint64))[run]
         doc_ids, start = table.column("doc_id").to_numpy(), table.column("start").to_numpy()
         at = start[run] + np.arange(len(run)) - (np.cumsum(size) - size)[run]
         hit = np.flatnonzero(_later(key, doc_ids[run]))

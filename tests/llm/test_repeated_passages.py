@@ -47,6 +47,21 @@ def test_removed_words_equal_a_plain_search(spark, monkeypatch, group_bytes, com
     assert all(sum(x["last"] - x["first"] + 1 for x in r["removed"]) == r["n_removed"] for r in found)
 
 
+def test_windows_are_told_apart_by_every_byte_of_their_hashes(spark, monkeypatch):
+    whole = operator.windows
+
+    def alike(hashes, first, n):
+        at, keys = whole(hashes, first, n)
+        return at, keys << operator.np.uint64(48) if n == operator.WINDOW else keys
+
+    monkeypatch.setattr(operator, "windows", alike)
+    monkeypatch.setattr(operator, "GROUP_BYTES", 1)
+    shared = " ".join(f"s{i}" for i in range(45))
+    rows = [(d, " ".join([f"a{d}"] * 10 + [shared] + [f"b{d}"] * 10)) for d in range(4)]
+    found = operator.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [r["n_removed"] for r in found] == [0] * 4
+
+
 def test_rows_without_id_and_empty_tables(spark):
     text = " ".join(f"w{i}" for i in range(60))
     found = operator.remove_repeats(spark.createDataFrame([(None, text), (3, text), (4, text), (5, None)], SCHEMA)).collect()
