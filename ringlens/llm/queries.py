@@ -1,13 +1,15 @@
 """Queries of (spark, data_dir) over the text tables of a data folder.
 
 The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels`
-(doc_id, quality), `benchmark` (item_id, text) and `pages` (page_id, url, html).
+(doc_id, quality), `benchmark` (item_id, text), `pages` (page_id, url, html) and
+`embeddings` (vec_id, embedding, label).
 Each query runs one operator over its whole table and returns one row per
-document or page, with ids, counts and digests instead of texts.
+document, page or vector, with ids, counts and digests instead of texts.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,15 +17,18 @@ from pyspark.sql import functions as F
 
 from ringlens.llm.contamination import contamination
 from ringlens.llm.languages import declared_language, identify, learn, visible_text
+from ringlens.llm.line_runs import remove_shared_lines
 from ringlens.llm.mixing import cycled_weights, mix, targets, word_count
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.personal_data import BASE_KINDS, personal_data
 from ringlens.llm.quality import judge
 from ringlens.llm.repeated_passages import remove_repeats
+from ringlens.llm.resampling import resample
 from ringlens.llm.secret_scan import BASE_RULES, findings_by_path, update_ledger
 from ringlens.llm.tables import stored
 from ringlens.llm.token_files import read_tokens, write_tokens
 from ringlens.llm.url_filter import Rule, host_of, judge_urls
+from ringlens.llm.vector_codes import compress
 from ringlens.session import fresh_path
 from ringlens.sources.tables import read_table
 
@@ -127,3 +132,25 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return identify(rows, *learn(documents)).select("doc_id", "page_id", "language", "probability", "declared")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of each vector, with the error of its label and a digest of the codebooks."""
+    codes, codebooks = compress(read_table(spark, data_dir, "embeddings"))
+    by_label = stored(codes.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.alias("c").join(by_label.alias("e"), F.col("c.label").eqNullSafe(F.col("e.label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped from each document because newer ones hold them too, with a digest of the rest."""
+    kept = remove_shared_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of each document to the benchmark texts, and the rank of the tenth that is drawn by it."""
+    drawn = resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
