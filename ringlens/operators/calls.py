@@ -27,19 +27,20 @@ from ringlens.sources.reports import usable
 CALL_KEY = ["user_mobile", "call_other_number", "call_start_time"]
 
 
-def explode_calls(parsed: DataFrame) -> DataFrame:
+def explode_calls(parsed: DataFrame, *more: str) -> DataFrame:
     """One row per call record of every usable report, copies of lines included.
 
     ``pos`` numbers the records of a line from 0, taking ``call_info``
     elements in order and the records of each in order.  Deduplication
     downstream is insensitive to copies, so they are not removed here.
+    ``more`` names further columns of the lines to keep.
     """
     records = F.flatten(F.transform(F.col("report.task_data.call_info"),
                                     lambda e: e["call_record"]))
     exploded = usable(parsed).select(
         "batch_file", "line_no", "user_mobile",
         F.col("report.created_time").alias("created_time"),
-        "report_hash",
+        "report_hash", *more,
         F.posexplode(records).alias("pos", "c"),
     )
     return exploded.select(
@@ -49,7 +50,7 @@ def explode_calls(parsed: DataFrame) -> DataFrame:
         F.col("c.call_start_time").alias("call_start_time"),
         F.col("c.call_address").alias("call_address"),
         F.col("c.call_time").try_cast("bigint").alias("call_time"),
-        F.col("c.call_type_name").alias("call_type_name"),
+        F.col("c.call_type_name").alias("call_type_name"), *more,
     )
 
 

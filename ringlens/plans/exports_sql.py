@@ -5,6 +5,14 @@ Tables are visible under their own names (``edge_exports``, ``vertex_exports``,
 honours double quotes, independently of Spark's CSV parser.
 """
 
+# Every non-null value of a list, with the time the list was received.
+WATCHED_LISTS = """
+  SELECT v, received_at FROM (
+    SELECT unnest(json_extract_string(doc, '$.*')) AS v, received_at FROM overdue_lists
+    WHERE json_valid(doc) AND json_type(doc) = 'OBJECT')
+  WHERE v IS NOT NULL
+"""
+
 # Parsed edges, the undirected and symmetric forms, the watchlist and the
 # flagged symmetric edges.
 EDGE_CTES = r"""

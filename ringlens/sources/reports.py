@@ -18,6 +18,8 @@ beneath it, which would make Catalyst parse every line a second time.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +30,25 @@ from ringlens.schemas import PROFILE_ATTRS, PROFILE_FIELDS, REPORT_TYPE
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
                   "allowNonNumericNumbers": "false"}
 
+# The field that closes the wrapper below.  Its name is new in every process, so
+# no line can be written to close the wrapper itself.
+_CLOSED = f"closed_{token_hex(8)}"
+
 
 def wrapped_json(text: Column, kind: str) -> Column:
     """``text`` parsed as the only element of an array inside one more object.
 
     The parser stops after the first complete value, so a second value or
     stray text after an object goes unseen.  Inside the wrapper it breaks the
-    array, adds an element, or hides ``closed``; see ``only_object``.
+    array, adds an element, or hides the closing field; see ``only_object``.
     """
-    whole = F.concat(F.lit('{"values":['), text, F.lit('],"closed":1}'))
-    return F.from_json(whole, f"values ARRAY<{kind}>, closed STRING", _PARSE_OPTIONS)
+    whole = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_CLOSED}":1}}'))
+    return F.from_json(whole, f"values ARRAY<{kind}>, {_CLOSED} STRING", _PARSE_OPTIONS)
 
 
 def only_object(wrapped: Column) -> Column:
     """The object of ``wrapped_json``, or NULL when the text is anything else."""
-    alone = (F.size(wrapped["values"]) == 1) & (wrapped["closed"] == "1")
+    alone = (F.size(wrapped["values"]) == 1) & (wrapped[_CLOSED] == "1")
     return F.when(alone, wrapped["values"][0])
 
 

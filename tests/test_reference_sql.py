@@ -14,12 +14,16 @@ from ringlens.plans import (
     batches,
     builds,
     builds_sql,
+    circles,
+    circles_sql,
     exports,
     exports_sql,
     reports,
     reports_sql,
+    subscribers,
+    subscribers_sql,
 )
-from ringlens.streaming import report_stream
+from ringlens.streaming import alert_stream, alert_stream_sql, report_stream
 
 ORDERED = {"prefix_histogram", "pair_timeline", "preview_calls"}
 
@@ -27,7 +31,8 @@ ORDERED = {"prefix_histogram", "pair_timeline", "preview_calls"}
 def _cases():
     cases = []
     for module, sql_module in ((reports, reports_sql), (exports, exports_sql),
-                               (builds, builds_sql)):
+                               (builds, builds_sql), (circles, circles_sql),
+                               (subscribers, subscribers_sql), (alert_stream, alert_stream_sql)):
         for const in sorted(dir(sql_module)):
             if const.endswith("_SQL"):
                 name = const[:-4].lower()

@@ -26,6 +26,7 @@ def test_only_one_json_object_is_a_report(spark):
     cases = {
         one: (False, "1"), f" {one}\t": (False, "1"), f"{one} {one}": (True, None), f"{one}, {one}": (True, None),
         one + " x}": (True, None), one + "]} {": (True, None), one + "]}": (True, None),
+        one + '],"closed":1} x': (True, None), one + '],"closed":1}': (True, None),
         '{"user_mobile": "1", "x": NaN}': (True, None), "{'user_mobile': '1'}": (True, None), "[]": (True, None),
         '{"user_mobile": 12}': (False, "12"), '{"user_mobile": {"a": 1}}': (False, None), '{"user_mobile": ["1"]}': (False, None),
         '{"user_mobile": true}': (False, None), '{"user_mobile": "true"}': (False, "true"), '{"user_mobile": "{1"}': (False, "{1"),
@@ -37,7 +38,7 @@ def test_only_one_json_object_is_a_report(spark):
 
 
 def test_watchlists_that_are_not_one_object_add_nothing(spark):
-    docs = ["{'a': '1'}", '{"a": "2"} x', '{"a": "3"} {"a": "4"}', '{"a": "5", "b": "6"}', None]
+    docs = ["{'a': '1'}", '{"a": "2"} x', '{"a": "3"} {"a": "4"}', '{"a": "7"}],"closed":1} x', '{"a": "5", "b": "6"}', None]
     lists = spark.createDataFrame([(d,) for d in docs], "doc STRING")
     assert sorted(r[0] for r in load_watchlist(lists).collect()) == ["5", "6"]
 
