@@ -15,12 +15,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ringlens.functions.text import not_blank
 from ringlens.operators import audit, calls, graph, profiles, ranking, risk
 from ringlens.schemas import PROFILE_FIELDS
 from ringlens.session import fresh_path
 from ringlens.sources import reports as rep
 from ringlens.sources import sinks
-from ringlens.sources.tables import overdue_lists, report_lines
+from ringlens.sources.tables import of_month, overdue_lists, report_lines, scan_lines
 from ringlens.sources.watchlist import load_watchlist
 
 DEFAULT_MONTH = "2024-03"
@@ -123,6 +124,21 @@ def build_month_graph(spark: SparkSession, data_dir: str, month: str = DEFAULT_M
     return build_month(spark, report_lines(spark, data_dir, month), out).vertices
 
 
+def build_from_text(spark: SparkSession, folder: str, month: str = DEFAULT_MONTH,
+                    out_dir: str | None = None) -> DataFrame:
+    """Build both graphs from a folder of raw text uploads; return its report lines.
+
+    Writes the graph of all files under ``all`` and that of one month's files
+    under ``month`` in ``out_dir`` (a fresh folder under the shared state folder by
+    default).  The lines come without blank ones, numbered as in their files.
+    """
+    out = out_dir or fresh_path(spark, "text-graphs")
+    lines = scan_lines(spark, folder).where(not_blank("value"))
+    build_graph(spark, lines, f"{out}/all")
+    build_month(spark, of_month(lines, month), f"{out}/month")
+    return lines
+
+
 def subscriber_table(lines: DataFrame) -> DataFrame:
     """Per line that is a JSON object, the line's own profile and its owner's
     call statistics (count, total, mean, address histogram as JSON).

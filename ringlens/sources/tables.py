@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringlens.sources.sinks import stored
+
+_LONGEST_PATH = 1 << 16
+
 REPORT_LINES = "report_lines"
 OVERDUE_LISTS = "overdue_lists"
 EDGE_EXPORTS = "edge_exports"
@@ -54,25 +58,42 @@ def number_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw text upload files (a path or a glob) as report lines.
+    """Read raw text upload files, at any depth below a folder, as report lines.
 
-    Files lie in one folder per month.  Returns ``batch_file`` (the file's
-    folder and name, as ``YYYY-MM/name``), ``line_no`` (from 1 in each file)
-    and ``value`` (one line), the shape that every job on report lines expects.
-    Blank lines are kept here; the parser drops them.
+    Returns ``batch_file`` (the file's path below the folder, as
+    ``YYYY-MM/name``), ``line_no`` (from 1 in each file) and ``value`` (the line
+    without its line feed), the shape that every job on report lines expects.
+    Blank lines are kept here; the parser drops them.  ``path`` may also be one
+    file, or a glob, whose folder is the part before the first wildcard.
 
     Large files are read in splits, so the lines are counted per split first.
-    That table, one row per split, is broadcast; the text is not shuffled.
+    That table has one row per split; the text is not shuffled where Spark finds
+    it small enough to broadcast.
     """
-    lines = spark.read.text(path).select(
-        F.array_join(F.slice(F.split("_metadata.file_path", "/"), -2, 2), "/").alias("batch_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"), "value")
+    file = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    # Without the scheme and host, which may be written in several ways.
+    file = F.regexp_replace(file, r"\A[^:/]+:(//[^/]*)?", "")
+    below = F.substring(file, len(_folder(spark, path)) + 2, _LONGEST_PATH)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+             .select(below.alias("batch_file"), F.col("_metadata.file_block_start").alias("_start"),
+                     F.monotonically_increasing_id().alias("_id"), "value"))
     splits = lines.groupBy("batch_file", "_start").agg(F.min("_id").alias("_first"),
                                                        F.count(F.lit(1)).alias("_n"))
     earlier = F.sum("_n").over(Window.partitionBy("batch_file").orderBy("_start")
                                .rowsBetween(Window.unboundedPreceding, -1))
-    shifts = splits.select("batch_file", "_start",
-                           (F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
-    return (lines.join(F.broadcast(shifts), ["batch_file", "_start"])
+    shifts = stored(splits.select("batch_file", "_start",
+                                  (F.coalesce(earlier, F.lit(0)) + 1 - F.col("_first")).alias("_shift")), "splits")
+    return (lines.join(shifts, ["batch_file", "_start"])
             .select("batch_file", (F.col("_id") + F.col("_shift")).alias("line_no"), "value"))
+
+
+def _folder(spark: SparkSession, path: str) -> str:
+    """The absolute path of the folder from which the files under ``path`` are named."""
+    parts = path.rstrip("/").split("/")
+    wild = next((i for i, part in enumerate(parts) if set(part) & set("*?[{")), None)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join(parts[:wild]))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder = fs.makeQualified(folder)
+    if wild is None and fs.isFile(folder):
+        folder = folder.getParent()
+    return folder.toUri().getPath().rstrip("/")

@@ -69,6 +69,24 @@ def test_builds_from_text_files_equal_those_from_the_table(spark, scratch):
     assert _same(a.edges, b.edges) and _same(a.vertices, b.vertices) and a.counts == b.counts
 
 
+def test_names_of_text_files_come_back_unchanged(spark, scratch):
+    """Spaces, signs and letters that a path encodes, files at other depths, and one month's build."""
+    names = ["2024-03/up load%.txt", "2024-03/a+b%20ä.txt", "2024-03/deep/er.txt", "2024-04/x.txt", "top.txt"]
+    folder, out = f"{scratch}/all uploads+%41", f"{scratch}/out"
+    for name in names:
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(" \n" + "\n".join(LINES[:4]) + " \r\n\n")
+    lines = builds.build_from_text(spark, folder, "2024-03", out)
+    got = sorted((r["batch_file"], r["line_no"], r["value"]) for r in lines.collect())
+    assert got == sorted((n, i + 2, v + " \r" * (i == 3)) for n in names for i, v in enumerate(LINES[:4]))
+    one_month = builds.build_month(spark, lines.where(F.col("batch_file").startswith("2024-03/")), f"{scratch}/again")
+    assert _same(spark.read.parquet(f"{out}/month/edges.parquet"), one_month.edges)
+    assert _same(spark.read.parquet(f"{out}/all/edges.parquet"), one_month.edges)
+    single = scan_lines(spark, f"{folder}/2024-03/up load%.txt")
+    assert {r["batch_file"] for r in single.collect()} == {"up load%.txt"}
+
+
 def test_line_numbers_of_files_read_in_splits(spark, scratch):
     os.makedirs(f"{scratch}/2017-05")
     with open(f"{scratch}/2017-05/long.txt", "w", encoding="utf-8") as f:
