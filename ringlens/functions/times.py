@@ -8,15 +8,19 @@ DAY = 86_400
 _CLOCK = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def clock_seconds(c: str) -> Column:
-    """Seconds from 1970-01-01 00:00:00 on the same clock to ``yyyy-MM-dd HH:mm:ss``.
+def is_clock_time(c: str) -> Column:
+    """True for a real date and time in the form ``yyyy-MM-dd HH:mm:ss``."""
+    return F.col(c).rlike(_CLOCK) & _date(c).isNotNull()
 
-    NULL for any other text, and for days that the calendar does not have.
-    """
-    text = F.when(F.col(c).rlike(_CLOCK), F.col(c))
-    days = F.datediff(F.substring(text, 1, 10).try_cast("date"), F.lit("1970-01-01").cast("date"))
 
+def clock_seconds(c: str) -> Column:
+    """Seconds from 1970-01-01 00:00:00 on the same clock to a text that ``is_clock_time``."""
     def part(start: int) -> Column:
-        return F.substring(text, start, 2).cast("bigint")
+        return F.substring(c, start, 2).try_cast("bigint")
 
+    days = F.datediff(_date(c), F.lit("1970-01-01").cast("date"))
     return days.cast("bigint") * DAY + part(12) * 3600 + part(15) * 60 + part(18)
+
+
+def _date(c: str) -> Column:
+    return F.substring(c, 1, 10).try_cast("date")

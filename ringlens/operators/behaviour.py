@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringlens.functions.times import DAY, clock_seconds
+from ringlens.functions.times import DAY, clock_seconds, is_clock_time
 from ringlens.operators.calls import human_calls
 from ringlens.schemas import INCOMING, OUTGOING
 from ringlens.sources.sinks import stored
@@ -23,7 +23,8 @@ SLOT = 60
 
 def timed(calls: DataFrame) -> DataFrame:
     """Calls with a valid start time, as ``at`` in seconds."""
-    return calls.withColumn("at", clock_seconds("call_start_time")).where(F.col("at").isNotNull())
+    # Filtered on the text alone, which Spark also does before the dedup.
+    return calls.where(is_clock_time("call_start_time")).withColumn("at", clock_seconds("call_start_time"))
 
 
 def calling_behaviour(calls: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from ringlens.plans.exports_sql import WATCHED_LISTS
 from ringlens.plans.reports_sql import REPORT_CTES
 
 _TIMED = r"""
-, timed AS (
+, timed AS MATERIALIZED (
   SELECT *, try_strptime(call_start_time, '%Y-%m-%d %H:%M:%S') AS ts FROM dedup
   WHERE regexp_full_match(call_start_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
     AND try_strptime(call_start_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL
 ), timed_human AS (
-  SELECT t.* FROM timed t SEMI JOIN human h ON t.user_mobile = h.user_mobile
-    AND t.call_other_number = h.call_other_number AND t.call_start_time = h.call_start_time
+  SELECT * FROM timed WHERE starts_with(call_other_number, '1') AND length(call_other_number) = 11
+    AND call_other_number <> user_mobile AND call_time > 0
 )
 """
 
@@ -64,7 +64,7 @@ FROM tested GROUP BY 1
 """
 
 SAME_PERSON_PAIRS_SQL = REPORT_CTES + """
-, sets AS (
+, sets AS MATERIALIZED (
   SELECT DISTINCT user_mobile, call_other_number AS c FROM human WHERE call_other_number NOT IN ('158********', '17000000000')
 ), sizes AS (
   SELECT user_mobile, count(*) AS n FROM sets GROUP BY 1
@@ -76,7 +76,7 @@ FROM shared s JOIN sizes x ON x.user_mobile = a JOIN sizes y ON y.user_mobile =
 """
 
 PROFILE_HISTORY_SQL = REPORT_CTES + """
-, dated AS (
+, dated AS MATERIALIZED (
   SELECT * FROM profiles_raw WHERE created_time IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY user_mobile, created_time ORDER BY report_hash) = 1
 ), compared AS (
@@ -93,7 +93,7 @@ WINDOW w AS (PARTITION BY user_mobile ORDER BY created_time)
 BACKTEST_EXPOSURE_SQL = REPORT_CTES + f"""
 , decisions AS (
   SELECT DISTINCT o.user_mobile, l.received_at AS ts FROM owned o JOIN report_lines l USING (batch_file, line_no)
-), contacts AS (
+), contacts AS MATERIALIZED (
   SELECT r.user_mobile, r.call_other_number AS number, min(l.received_at) AS known_at
   FROM raw_calls r JOIN report_lines l USING (batch_file, line_no)
   WHERE starts_with(r.call_other_number, '1') AND length(r.call_other_number) = 11
