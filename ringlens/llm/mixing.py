@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringlens.llm.tables import stored
+
 BLOCK_WORDS = 64
 SHARD_WORDS = 1_000_000
 #: No document is taken more often than this.
@@ -119,16 +121,34 @@ def cycled_weights(docs: DataFrame, cycle: int = 3) -> DataFrame:
     return sizes.withColumn("weight", (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % cycle + 1)
 
 
-def taken_texts(mixed: DataFrame) -> DataFrame:
-    """One row per whole copy and per part of the mixed documents, with `text` cut to the part.
+def _pieces(text: Column, take: Column) -> Column:
+    """The texts that a mix takes from one document: whole copies, then the part."""
+    words = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
+    cut = F.array_join(F.slice(words, take["part_start"].cast("int") + 1, take["part_words"].cast("int")), "")
+    part = F.when(take["part_words"] == take["size"], text).otherwise(cut)
+    copies = F.array_repeat(text, take["copies"].cast("int"))
+    return F.when(take["part_words"] > 0, F.concat(copies, F.array(part))).otherwise(copies)
+
+
+def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """docs (doc_id, source, text and any others) as often as their source's target takes them.
+
+    The sources weigh 1, 2, 3, 1, ... in order. One row per whole copy, and per
+    part with its text cut to it; all other columns come unchanged. Documents
+    without words add nothing to a mix and have no row; null is a source like any
+    other. Repeated rows are taken independently.
 
-    Documents without words add nothing to a mix and have no row.
+    The mix itself works on ids and sizes. The texts meet it once, by their id and
+    a hash of the whole row, so only rows that are equal in every column share
+    their takings; each of them then gets one.
     """
-    mixed = mixed.where("taken > 0")
-    columns = [c for c in mixed.columns if c not in ("source_size", "target", "copies", "part_start", "part_words", "taken", "size")]
-    whole = F.when(F.col("part_words") == F.col("size"), F.col("text"))
-    pieces = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    part = F.coalesce(whole, F.array_join(F.slice(pieces, F.col("part_start").cast("int") + 1, F.col("part_words").cast("int")), ""))
-    copies = F.array_repeat("text", F.col("copies").cast("int"))
-    texts = F.when(F.col("part_words") > 0, F.concat(copies, F.array(part))).otherwise(copies)
-    return mixed.withColumn("text", F.explode(texts)).select(*columns)
+    id, row = F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    sized = stored(docs.select("doc_id", "source", row, id, word_count(F.col("text")).alias("size")), "sizes")
+    taken = mix(sized, targets(cycled_weights(sized)), seed).where("taken > 0")
+    takes = taken.groupBy("id", "row").agg(F.collect_list(F.struct("size", "copies", "part_start", "part_words")).alias("takes"))
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), id, row).join(takes, ["id", "row"])
+    # equal rows lie side by side after the join; one may have no takings of its own
+    place = F.row_number().over(Window.partitionBy("id", "row").orderBy("row"))
+    found = found.withColumn("take", F.get("takes", place - 1)).where("take IS NOT NULL")
+    texts = found.select("doc", F.explode(_pieces(F.col("doc.text"), F.col("take"))).alias("text"))
+    return texts.select(*(F.col("text" if c == "text" else f"doc.`{c}`") for c in docs.columns))

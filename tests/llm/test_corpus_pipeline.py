@@ -18,7 +18,11 @@ def test_each_stage_takes_effect(spark, scratch):
     texts = [" ".join(w) for w in good] + [" ".join(good[0] + ["more"]), " ".join(good[1]), " ".join(good[2]), "too short", None, " ".join(words(rng, 200) + leaked)]
     texts.append(" ".join(w.upper() + "$$$!!" for w in words(rng, 120)))
     rows = [(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in enumerate(texts)] + [(3, texts[3], "en", "b", len(texts[3]))]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    # further columns, some with names that the stages use themselves
+    more = ["body", "_key", "key", "score", "kept", "size", "target", "copies", "n_words", "others"]
+    docs = docs.selectExpr("*", *(f"concat('{c}', doc_id) AS {c}" for c in more))
+    docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
     spark.createDataFrame([("q", " ".join(leaked))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs, kept = spark.read.parquet(f"{scratch}/documents.parquet"), []
@@ -26,8 +30,10 @@ def test_each_stage_takes_effect(spark, scratch):
         stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
         docs = spark.read.parquet(f"{scratch}/{name}")
         if name != "token_file":
-            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
-            kept.append(sorted(r["doc_id"] for r in docs.collect()))
+            assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *more]
+            found = docs.collect()
+            assert all(r[c] == f"{c}{r['doc_id']}" for r in found for c in more)
+            kept.append(sorted(r["doc_id"] for r in found))
     assert kept[:3] == [[0, 1, 2, 3, 3, *range(4, 43), 45], [*range(40), 45], [*range(40)]]
     from ringlens.llm.token_files import read_tokens
 

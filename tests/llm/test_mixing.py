@@ -47,9 +47,20 @@ def test_takings_meet_the_targets(spark, monkeypatch, shard_words):
         target[r["source"]] = r["target"]
     for source, words in taken.items():
         assert abs(words - target[source]) <= max(0.05 * target[source], 2 * mixing.BLOCK_WORDS)
-    texts = mixing.taken_texts(mixed)
-    assert texts.columns == ["doc_id", "source", "text"]
-    assert sum(len(r["text"].split()) for r in texts.collect()) == sum(taken.values())
+    # columns that share a name with those of the mix come through unchanged
+    named = docs.drop("size").selectExpr("*", "doc_id AS size", "'t' AS target", "3 AS copies", "'x' AS id", "struct(doc_id) AS take")
+    texts = mixing.mixed_texts(named)
+    assert texts.columns == named.columns
+    rows = texts.collect()
+    assert sum(len(r["text"].split()) for r in rows) == sum(taken.values())
+    assert all((r["size"], r["target"], r["copies"], r["id"]) == (r["doc_id"], "t", 3, "x") for r in rows)
+
+
+def test_repeated_rows_keep_their_number(spark):
+    one, two, three = (" ".join([w] * 40) for w in ("one", "two", "three"))
+    rows = [(1, "a", one)] * 5 + [(2, "a", two), (None, "a", three), (0, "a", three)]
+    texts = mixing.mixed_texts(spark.createDataFrame(rows + [(3, "a", None)], "doc_id long, source string, text string"))
+    assert sorted(map(str, texts.collect())) == sorted(map(str, spark.createDataFrame(rows, texts.schema).collect()))
 
 
 @pytest.mark.parametrize("target", [200, 300, 500, 600])
