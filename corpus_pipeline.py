@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a DataFrame, which is stored
 as Parquet and read again as the next stage's docs. All but the last return the
-columns of the documents table (doc_id, text, lang, source, n_chars).
+columns of their docs: those of the documents table (doc_id, text, lang, source,
+n_chars) and any others, whatever their names, unchanged.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.llm.contamination import contamination
-from ringlens.llm.mixing import cycled_weights, mix, taken_texts, targets, word_count
+from ringlens.llm.mixing import mixed_texts
 from ringlens.llm.near_duplicates import near_duplicates
 from ringlens.llm.quality import judge
 from ringlens.llm.tables import stored
@@ -23,36 +24,61 @@ from ringlens.sources.tables import read_table
 TOKENIZER, END_ID = "byte_bpe_50k.json", 2
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with all other columns in one, so that no name can clash."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The packed rows with the columns of docs again."""
+    return rows.select(*(F.col(c if c in ("doc_id", "text") else f"others.`{c}`") for c in docs.columns))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return judge(docs, read_table(spark, data_dir, "labels")).where("kept").select(docs.columns)
+    """Documents that the quality rules keep.
+
+    Null and empty texts fail them. Repeated rows are kept or rejected together.
+    """
+    return unpacked(judge(packed(docs), read_table(spark, data_dir, "labels")).where("kept"), docs)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
+    """The document with the smallest doc_id of each group of near copies.
+
+    Of rows that repeat a doc_id and its text, one stays. Rows without a doc_id,
+    and texts without words, are groups of their own.
+    """
     key = ["doc_id", "body"]
     kept = near_duplicates(docs).where("kept").select(*key, F.lit(True).alias("kept")).distinct()
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & F.col("d.body").eqNullSafe(F.col("k.body"))
-    found = docs.withColumn("body", F.xxhash64("text")).alias("d").join(kept.alias("k"), same, "left_semi")
-    return found.dropDuplicates(key).select(docs.columns)
+    found = packed(docs).withColumn("body", F.xxhash64("text")).alias("d").join(kept.alias("k"), same, "left_semi")
+    return unpacked(found.dropDuplicates(key), docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without an exact window of a benchmark item."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = contamination(keyed.select(F.col("_key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    return keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
+    """Documents without an exact window of a benchmark item.
+
+    Null and empty texts have no window. Repeated rows stay or go together.
+    """
+    keyed = packed(docs).withColumn("key", F.xxhash64("doc_id", "text"))
+    found = contamination(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return unpacked(keyed.join(found.where("n_hit > 0").select(F.col("doc_id").alias("key")), "key", "left_anti"), docs)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents as often as their source's target takes them; n_chars follows the text."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    mixed = mix(sized, targets(cycled_weights(sized)))
-    return taken_texts(mixed).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """The documents as often as their source's target takes them; n_chars follows the text.
+
+    Texts without words are never taken. Repeated rows are taken independently,
+    and documents without a source form one.
+    """
+    return mixed_texts(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def token_file(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Blocks of token ids; `ringlens.llm.token_files.read_tokens` reads the stored result."""
+    """Blocks of token ids; `ringlens.llm.token_files.read_tokens` reads the stored result.
+
+    Null texts count as empty. Repeated rows are written as often as they occur.
+    """
     return token_blocks(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
 
 
