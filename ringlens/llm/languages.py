@@ -107,13 +107,17 @@ def text_scores(rows: DataFrame, model: np.ndarray) -> DataFrame:
 
 
 def visible_text(html: Column) -> Column:
-    """The text of a page without markup, scripts, styles and comments."""
-    return F.regexp_replace(html, r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>", " ")
+    """The text of a page without markup, scripts, styles and comments.
+
+    What is not closed runs to the end of the page, which also keeps a page from
+    being searched to its end again and again.
+    """
+    return F.regexp_replace(html, r"(?is)<script\b.*?(?:</script>|\z)|<style\b.*?(?:</style>|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*+(?:>|\z)", " ")
 
 
 def declared_language(html: Column) -> Column:
     """Main part of the lang attribute of the html element, in lower case, or null."""
-    found = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+    found = F.lower(F.regexp_extract(html, r"""(?i)<html\b[^<>]*?\slang\s*+=\s*+["']?([a-z]+)""", 1))
     return F.when(found != "", found)
 
 

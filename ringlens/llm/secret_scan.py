@@ -35,7 +35,8 @@ RULES = (
     Rule("access", 1, "AKIA[A-Z0-9]{12,}"),
     Rule("hex", 1, "[0-9a-f]{32,}"),
     Rule("private_key", 1, "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
-    Rule("web_token", 1, r"eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
+    # starts where a run of its characters starts, so that no run is read again from within
+    Rule("web_token", 2, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]++"),
 )
 BASE_RULES = ("assign", "access", "hex")
 

@@ -33,7 +33,8 @@ RATIO = 3.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
-_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
+#: An absolute link. A tag ends before the next `<`, so unclosed ones are not read twice.
+_LINK = r"""(?i)<a\s[^<>]*?href\s*+=\s*+["']?\s*+((?:https?:)?//[^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
