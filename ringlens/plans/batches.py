@@ -13,21 +13,29 @@ Each update writes a new version folder and then appends one row to a
 version log; readers take the newest logged version, so a failed update is
 never seen.  Rejected lines go to a quarantine partition per batch, which a
 re-application overwrites.
+
+People can be erased at their request: a new version leaves them out, and their
+numbers are remembered, so that no later or repeated batch brings them back.
+Folders of older versions are never removed here; whoever runs the tables
+deletes them, with the quarantine they name, to complete an erasure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.operators.calls import CALL_KEY, call_winner, explode_calls
 from ringlens.operators.profiles import profile_candidates, profiles_of
-from ringlens.session import path_exists
+from ringlens.plans.reports import DEFAULT_PAIR
+from ringlens.session import fresh_path, path_exists
 from ringlens.sources import reports as rep
 from ringlens.sources.sinks import stored
 from ringlens.sources.tables import of_month, report_lines
 
 _LOG = "_versions"
+_LOG_SCHEMA = "version INT, batch STRING, quarantine STRING"
+_ERASED = "_erased"
 
 
 def call_candidates(parsed: DataFrame) -> DataFrame:
@@ -49,6 +57,14 @@ def calls_view(candidates: DataFrame) -> DataFrame:
     return candidates.select(*CALL_KEY, "w.call_address", "w.call_time", "w.call_type_name")
 
 
+def holds_any(column: str, numbers: list[str]) -> Column:
+    """Whether the text holds one of the numbers anywhere, as in ``+86138...``; NULL never does."""
+    found = F.lit(False)
+    for number in numbers:
+        found = found | F.coalesce(F.col(column).contains(number), F.lit(False))
+    return found
+
+
 class StandingTables:
     """Versioned profile and call tables under one folder of shared storage."""
 
@@ -58,15 +74,63 @@ class StandingTables:
 
     def _log(self) -> DataFrame | None:
         path = f"{self.root}/{_LOG}"
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
+
+    def _newest(self):
+        """The last entry of the log, or None."""
+        log = self._log()
+        return None if log is None else log.orderBy(F.desc("version")).first()
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is applied yet."""
-        log = self._log()
-        if log is None:
-            return 0
-        newest = log.agg(F.max("version")).first()[0]
-        return int(newest or 0)
+        newest = self._newest()
+        return newest["version"] if newest else 0
+
+    def _quarantine(self) -> str:
+        """The folder that holds the rejected lines of all batches."""
+        newest = self._newest()
+        return f"{self.root}/{newest['quarantine'] if newest and newest['quarantine'] else 'quarantine'}"
+
+    def quarantined(self) -> DataFrame:
+        """Rejected lines with their batch, owner and reason."""
+        return self.spark.read.schema("batch_file STRING, line_no BIGINT, user_mobile STRING, reason STRING, line STRING, batch STRING").json(self._quarantine())
+
+    def erased(self) -> list[str]:
+        """The numbers of people who were erased at their request."""
+        path = f"{self.root}/{_ERASED}"
+        if not path_exists(self.spark, path):
+            return []
+        return sorted(r[0] for r in self.spark.read.schema("number STRING").parquet(path).distinct().collect())
+
+    def _commit(self, profiles: DataFrame, calls: DataFrame, batch: str, quarantine: str) -> int:
+        """Write the next version without erased people, then list it in the log."""
+        target, gone = self.version() + 1, self.erased()
+        profiles = profiles.where(~holds_any("user_mobile", gone))
+        calls = calls.where(~holds_any("user_mobile", gone) & ~holds_any("call_other_number", gone))
+        profiles.write.mode("overwrite").parquet(self._path("profiles", target))
+        calls.write.mode("overwrite").parquet(self._path("calls", target))
+        entry = self.spark.createDataFrame([(target, batch, quarantine)], _LOG_SCHEMA)
+        entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
+        return target
+
+    def erase(self, numbers: list[str]) -> int:
+        """Leave people out of all tables from now on; returns the new version.
+
+        A profile goes if its owner's number holds one of ``numbers``, a call if
+        either party's does, whoever reported it, and a rejected line if its text
+        does.  The numbers are stored first, so a call that was cut off can be repeated.
+        """
+        if not all(numbers):
+            raise ValueError("an empty number would erase everybody")
+        (self.spark.createDataFrame([(n,) for n in numbers], "number STRING")
+         .write.mode("append").parquet(f"{self.root}/{_ERASED}"))
+        current = self.version()
+        if not current:
+            return current
+        quarantine = fresh_path(self.spark, "quarantine").rsplit("/", 1)[-1]
+        (self.quarantined().where(~holds_any("line", self.erased()))
+         .write.partitionBy("batch").json(f"{self.root}/{quarantine}"))
+        return self._commit(self.candidates("profiles"), self.candidates("calls"), "erasure", quarantine)
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:08d}"
@@ -91,20 +155,15 @@ class StandingTables:
         """
         from ringlens.plans.builds import stage_reports
         parsed = stored(stage_reports(lines), "staged-reports")
-        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
-         .write.mode("overwrite").json(f"{self.root}/quarantine/batch={batch}"))
-        current = self.version()
+        quarantine = self._quarantine()
+        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"]).where(~holds_any("line", self.erased()))
+         .write.mode("overwrite").json(f"{quarantine}/batch={batch}"))
         new_profiles = profile_candidates(parsed)
         new_calls = call_candidates(parsed)
-        if current:
+        if self.version():
             new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
             new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
-        target = current + 1
-        new_profiles.write.mode("overwrite").parquet(self._path("profiles", target))
-        new_calls.write.mode("overwrite").parquet(self._path("calls", target))
-        entry = self.spark.createDataFrame([(target, batch)], "version INT, batch STRING")
-        entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
-        return target
+        return self._commit(new_profiles, new_calls, batch, quarantine.rsplit("/", 1)[-1])
 
 
 def upload_months(lines: DataFrame) -> list[str]:
@@ -126,6 +185,19 @@ def fold_batches(spark: SparkSession, lines: DataFrame, root: str) -> StandingTa
 
 def merge_report_batches(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Fold all months of report lines into standing tables; return the profiles."""
-    from ringlens.session import fresh_path
     tables = fold_batches(spark, report_lines(spark, data_dir), root or fresh_path(spark, "standing"))
     return tables.profiles()
+
+
+def erase_subscribers(spark: SparkSession, data_dir: str, numbers: tuple[str, ...] = DEFAULT_PAIR,
+                      root: str | None = None) -> DataFrame:
+    """Erase people from the standing tables of all months; return the remaining calls.
+
+    The last month is applied once more afterwards, as a repeated upload would be.
+    """
+    lines = report_lines(spark, data_dir)
+    tables = fold_batches(spark, lines, root or fresh_path(spark, "standing"))
+    tables.erase(list(numbers))
+    for month in upload_months(lines)[-1:]:
+        tables.apply(of_month(lines, month), month or "unnamed")
+    return tables.calls()

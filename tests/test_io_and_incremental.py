@@ -2,9 +2,10 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from golden import LINES, lines_frame
+from golden import A, B, C, LINES, lines_frame
 from ringlens.operators import calls, profiles
 from ringlens.plans import batches, builds, exports
 from ringlens.schemas import EXPOSURE_SCHEMA, VERTEX_SCHEMA
@@ -88,6 +89,29 @@ def test_batches_converge_in_any_order_and_repeated(spark, scratch):
     assert spark.read.json(f"{scratch}/backward/quarantine").count() == 3
 
 
+def test_erased_people_stay_away(spark, scratch):
+    early = lines_frame(spark, LINES[:2], batch="2017-05/upload-0.txt")
+    late = lines_frame(spark, LINES[2:] + [f'{{"user_mobile":"{B}", broken'], batch="2017-06/upload-0.txt")
+    tables = batches.StandingTables(spark, f"{scratch}/tables")
+    tables.apply(early, "2017-05")
+    tables.apply(late, "2017-06")
+    before = tables.calls().collect(), tables.quarantined().count()
+    tables.erase(["19999999999"])  # nobody's number
+    assert sorted(map(str, tables.calls().collect())) == sorted(map(str, before[0]))
+    assert tables.quarantined().count() == before[1]
+    for again in range(3):
+        if again < 2:
+            tables.erase([B[2:]])  # as in a number written with a country code
+        else:
+            tables.apply(late, "2017-06")
+        assert sorted(map(str, tables.calls().collect())) == sorted(str(r) for r in before[0] if B not in (r["user_mobile"], r["call_other_number"]))
+        assert {r["user_mobile"] for r in tables.profiles().collect()} == {A, C}
+        # besides the broken line, C's report with an unusable call names B
+        assert tables.quarantined().count() == before[1] - 2
+    with pytest.raises(ValueError):
+        tables.erase([""])
+
+
 def test_stream_survives_restart(spark, scratch):
     landing = f"{scratch}/landing"
     state = f"{scratch}/state"

@@ -12,6 +12,7 @@ import pytest
 import oracle
 from ringlens.plans import (
     batches,
+    batches_sql,
     builds,
     builds_sql,
     circles,
@@ -32,7 +33,8 @@ def _cases():
     cases = []
     for module, sql_module in ((reports, reports_sql), (exports, exports_sql),
                                (builds, builds_sql), (circles, circles_sql),
-                               (subscribers, subscribers_sql), (alert_stream, alert_stream_sql)):
+                               (subscribers, subscribers_sql), (alert_stream, alert_stream_sql),
+                               (batches, batches_sql)):
         for const in sorted(dir(sql_module)):
             if const.endswith("_SQL"):
                 name = const[:-4].lower()
