@@ -2,10 +2,9 @@
 
     python -m ringlens JOB DATA_DIR [--out PATH] [--show N] [--master local[8]]
 
-JOB is the name of a job function in ``ringlens.plans.reports``,
-``ringlens.plans.exports``, ``ringlens.plans.builds``,
-``ringlens.plans.batches`` or ``ringlens.streaming.report_stream``, for
-example ``rank_overdue_contacts`` or ``build_call_graph``.  The result is
+JOB is the name of a job function in one of the modules of ``ringlens.plans``
+or ``ringlens.streaming``, for example ``rank_overdue_contacts`` or
+``build_call_graph``.  The result is
 printed (``--show`` rows) and, with ``--out``, written as Parquet.
 """
 
@@ -15,7 +14,8 @@ import argparse
 import importlib
 
 MODULES = ("ringlens.plans.reports", "ringlens.plans.exports", "ringlens.plans.builds",
-           "ringlens.plans.batches", "ringlens.streaming.report_stream")
+           "ringlens.plans.batches", "ringlens.plans.subscribers", "ringlens.plans.circles",
+           "ringlens.streaming.report_stream", "ringlens.streaming.alert_stream")
 
 
 def find_job(name: str):
