@@ -9,20 +9,22 @@ associative, commutative and idempotent, so the tables after any sequence of
 batches equal the batch jobs over all lines applied, whatever the order and
 however often a batch is repeated.
 
-Each update writes a new version folder and then appends one row to a
-version log; readers take the newest logged version, so a failed update is
-never seen.  Rejected lines go to a quarantine partition per batch, which a
-re-application overwrites.
-
-People can be erased at their request: a new version leaves them out, and their
-numbers are remembered, so that no later or repeated batch brings them back.
-Folders of older versions are never removed here; whoever runs the tables
-deletes them, with the quarantine they name, to complete an erasure.
+Each batch adds a run of its own winners and rejected lines and never rewrites
+earlier ones; readers merge the runs.  A run counts once it is listed in the
+log, so a failed update is never seen.  ``compact`` folds all runs into one when
+there are many.
+
+People can be erased at their request: all runs are folded into one that leaves
+them out, and their numbers are remembered, so that no later or repeated batch
+brings them back.  Folders of older runs are never removed here; whoever runs the
+tables deletes them to complete an erasure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.operators.calls import CALL_KEY, call_winner, explode_calls
@@ -33,8 +35,8 @@ from ringlens.sources import reports as rep
 from ringlens.sources.sinks import stored
 from ringlens.sources.tables import of_month, report_lines
 
-_LOG = "_versions"
-_LOG_SCHEMA = "version INT, batch STRING, quarantine STRING"
+_LOG = "_log"
+_LOG_SCHEMA = "version INT, batch STRING, run STRING, whole BOOLEAN"
 _ERASED = "_erased"
 
 
@@ -43,15 +45,6 @@ def call_candidates(parsed: DataFrame) -> DataFrame:
     return explode_calls(parsed).groupBy(*CALL_KEY).agg(call_winner().alias("w"))
 
 
-def merge_profile_candidates(a: DataFrame, b: DataFrame) -> DataFrame:
-    return (a.unionByName(b).groupBy("user_mobile")
-            .agg(F.min("best").alias("best"), F.min("earliest").alias("earliest")))
-
-
-def merge_call_candidates(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy(*CALL_KEY).agg(F.max("w").alias("w"))
-
-
 def calls_view(candidates: DataFrame) -> DataFrame:
     """Standing calls in the deduplicated-call layout."""
     return candidates.select(*CALL_KEY, "w.call_address", "w.call_time", "w.call_type_name")
@@ -66,34 +59,55 @@ def holds_any(column: str, numbers: list[str]) -> Column:
 
 
 class StandingTables:
-    """Versioned profile and call tables under one folder of shared storage."""
+    """Profile, call and quarantine tables under one folder of shared storage."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _log(self) -> DataFrame | None:
+    def _entries(self) -> list[Row]:
+        """The log in order: one entry per applied batch, compaction or erasure."""
         path = f"{self.root}/{_LOG}"
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
-
-    def _newest(self):
-        """The last entry of the log, or None."""
-        log = self._log()
-        return None if log is None else log.orderBy(F.desc("version")).first()
+        if not path_exists(self.spark, path):
+            return []
+        return self.spark.read.schema(_LOG_SCHEMA).parquet(path).orderBy("version", "run").collect()
 
     def version(self) -> int:
-        """The newest committed version, 0 when nothing is applied yet."""
-        newest = self._newest()
-        return newest["version"] if newest else 0
+        """How many updates are committed, 0 when nothing is applied yet."""
+        return max((e["version"] for e in self._entries()), default=0)
+
+    def runs(self) -> list[str]:
+        """Folders that make up the tables: the last run that holds everything, and all since."""
+        entries = self._entries()
+        start = max((i for i, e in enumerate(entries) if e["whole"]), default=0)
+        return [f"{self.root}/runs/{e['run']}" for e in entries[start:]]
 
-    def _quarantine(self) -> str:
-        """The folder that holds the rejected lines of all batches."""
-        newest = self._newest()
-        return f"{self.root}/{newest['quarantine'] if newest and newest['quarantine'] else 'quarantine'}"
+    def _stored(self, table: str) -> DataFrame | None:
+        """The rows of all runs, not merged yet."""
+        runs = self.runs()
+        return self.spark.read.parquet(*(f"{run}/{table}" for run in runs)) if runs else None
 
-    def quarantined(self) -> DataFrame:
-        """Rejected lines with their batch, owner and reason."""
-        return self.spark.read.schema("batch_file STRING, line_no BIGINT, user_mobile STRING, reason STRING, line STRING, batch STRING").json(self._quarantine())
+    def candidates(self, table: str) -> DataFrame | None:
+        """The winner of each key of ``profiles`` or ``calls``, with its sort key."""
+        found = self._stored(table)
+        if found is None:
+            return None
+        if table == "profiles":
+            return found.groupBy("user_mobile").agg(F.min("best").alias("best"), F.min("earliest").alias("earliest"))
+        return found.groupBy(*CALL_KEY).agg(F.max("w").alias("w"))
+
+    def profiles(self) -> DataFrame | None:
+        c = self.candidates("profiles")
+        return None if c is None else profiles_of(c)
+
+    def calls(self) -> DataFrame | None:
+        c = self.candidates("calls")
+        return None if c is None else calls_view(c)
+
+    def quarantined(self) -> DataFrame | None:
+        """Rejected lines with their batch, owner and reason, each once per batch."""
+        found = self._stored("quarantine")
+        return None if found is None else found.dropDuplicates(["batch", "batch_file", "line_no"])
 
     def erased(self) -> list[str]:
         """The numbers of people who were erased at their request."""
@@ -102,16 +116,38 @@ class StandingTables:
             return []
         return sorted(r[0] for r in self.spark.read.schema("number STRING").parquet(path).distinct().collect())
 
-    def _commit(self, profiles: DataFrame, calls: DataFrame, batch: str, quarantine: str) -> int:
-        """Write the next version without erased people, then list it in the log."""
-        target, gone = self.version() + 1, self.erased()
-        profiles = profiles.where(~holds_any("user_mobile", gone))
-        calls = calls.where(~holds_any("user_mobile", gone) & ~holds_any("call_other_number", gone))
-        profiles.write.mode("overwrite").parquet(self._path("profiles", target))
-        calls.write.mode("overwrite").parquet(self._path("calls", target))
-        entry = self.spark.createDataFrame([(target, batch, quarantine)], _LOG_SCHEMA)
+    def _commit(self, profiles: DataFrame, calls: DataFrame, rejected: DataFrame, batch: str, whole: bool = False) -> int:
+        """Write a run without erased people, then list it in the log."""
+        run, gone, version = uuid.uuid4().hex, self.erased(), self.version() + 1
+        folder = f"{self.root}/runs/{run}"
+        profiles.where(~holds_any("user_mobile", gone)).write.parquet(f"{folder}/profiles")
+        (calls.where(~holds_any("user_mobile", gone) & ~holds_any("call_other_number", gone))
+         .write.parquet(f"{folder}/calls"))
+        rejected.where(~holds_any("line", gone)).write.parquet(f"{folder}/quarantine")
+        entry = self.spark.createDataFrame([(version, batch, run, whole)], _LOG_SCHEMA)
         entry.write.mode("append").parquet(f"{self.root}/{_LOG}")
-        return target
+        return version
+
+    def apply(self, lines: DataFrame, batch: str) -> int:
+        """Fold one batch of report lines in; returns the new version.
+
+        The batch is parsed once into a narrow staged table on shared storage,
+        which feeds all three tables.  The work grows with the batch alone.
+        """
+        from ringlens.plans.builds import stage_reports
+        parsed = stored(stage_reports(lines), "staged-reports")
+        rejected = (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
+                    .withColumn("batch", F.lit(batch)))
+        return self._commit(profile_candidates(parsed), call_candidates(parsed), rejected, batch)
+
+    def compact(self, reason: str = "compaction") -> int:
+        """Fold all runs into one, from which later reads start; returns the new version.
+
+        No batch may be applied meanwhile.
+        """
+        if not self.runs():
+            return 0
+        return self._commit(self.candidates("profiles"), self.candidates("calls"), self.quarantined(), reason, whole=True)
 
     def erase(self, numbers: list[str]) -> int:
         """Leave people out of all tables from now on; returns the new version.
@@ -124,46 +160,7 @@ class StandingTables:
             raise ValueError("an empty number would erase everybody")
         (self.spark.createDataFrame([(n,) for n in numbers], "number STRING")
          .write.mode("append").parquet(f"{self.root}/{_ERASED}"))
-        current = self.version()
-        if not current:
-            return current
-        quarantine = fresh_path(self.spark, "quarantine").rsplit("/", 1)[-1]
-        (self.quarantined().where(~holds_any("line", self.erased()))
-         .write.partitionBy("batch").json(f"{self.root}/{quarantine}"))
-        return self._commit(self.candidates("profiles"), self.candidates("calls"), "erasure", quarantine)
-
-    def _path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v{version:08d}"
-
-    def candidates(self, table: str) -> DataFrame | None:
-        v = self.version()
-        return None if v == 0 else self.spark.read.parquet(self._path(table, v))
-
-    def profiles(self) -> DataFrame | None:
-        c = self.candidates("profiles")
-        return None if c is None else profiles_of(c)
-
-    def calls(self) -> DataFrame | None:
-        c = self.candidates("calls")
-        return None if c is None else calls_view(c)
-
-    def apply(self, lines: DataFrame, batch: str) -> int:
-        """Fold one batch of report lines in; returns the new version.
-
-        The batch is parsed once into a narrow staged table on shared storage,
-        which feeds the quarantine and both candidate tables.
-        """
-        from ringlens.plans.builds import stage_reports
-        parsed = stored(stage_reports(lines), "staged-reports")
-        quarantine = self._quarantine()
-        (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"]).where(~holds_any("line", self.erased()))
-         .write.mode("overwrite").json(f"{quarantine}/batch={batch}"))
-        new_profiles = profile_candidates(parsed)
-        new_calls = call_candidates(parsed)
-        if self.version():
-            new_profiles = merge_profile_candidates(self.candidates("profiles"), new_profiles)
-            new_calls = merge_call_candidates(self.candidates("calls"), new_calls)
-        return self._commit(new_profiles, new_calls, batch, quarantine.rsplit("/", 1)[-1])
+        return self.compact("erasure")
 
 
 def upload_months(lines: DataFrame) -> list[str]:

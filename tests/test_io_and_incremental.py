@@ -85,8 +85,29 @@ def test_batches_converge_in_any_order_and_repeated(spark, scratch):
     for tables in (forward, backward):
         assert _same(tables.profiles(), want_profiles)
         assert _same(tables.calls(), want_calls)
+        assert tables.quarantined().count() == 3
     assert backward.version() == 3
-    assert spark.read.json(f"{scratch}/backward/quarantine").count() == 3
+
+
+def test_a_batch_adds_its_own_rows_only(spark, scratch):
+    early = lines_frame(spark, LINES[:2], batch="2017-05/upload-0.txt")
+    late = lines_frame(spark, LINES[2:], batch="2017-06/upload-0.txt")
+    tables = batches.StandingTables(spark, scratch)
+    tables.compact()
+    assert tables.version() == 0 and tables.calls() is None and tables.quarantined() is None
+    tables.apply(early, "2017-05")
+    tables.apply(late, "2017-06")
+    first, second = tables.runs()
+    for run, lines in ((first, early), (second, late)):
+        own = calls.dedup_calls(calls.explode_calls(rep.parse_lines(lines)))
+        assert _same(batches.calls_view(spark.read.parquet(f"{run}/calls")), own)
+    before = [t().collect() for t in (tables.profiles, tables.calls, tables.quarantined)]
+    tables.compact()
+    assert len(tables.runs()) == 1
+    tables.apply(early, "2017-05")
+    assert len(tables.runs()) == 2
+    for table, rows in zip((tables.profiles, tables.calls, tables.quarantined), before):
+        assert sorted(map(str, table().collect())) == sorted(map(str, rows))
 
 
 def test_erased_people_stay_away(spark, scratch):
