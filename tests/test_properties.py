@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from golden import LINES, lines_frame
-from ringlens.operators import calls, graph, ranking
+from ringlens.operators import calls, graph, pagerank, ranking
 from ringlens.operators.pagerank import weighted_pagerank
 from ringlens.plans import exports, reports
 from ringlens.sources import reports as rep
@@ -75,7 +75,9 @@ def test_global_rank_is_exact_across_partitions(spark):
     assert [(r.over_num, r.user_mobile) for r in got] == expected
 
 
-def test_pagerank_matches_dense_power_iteration(spark, small):
+@pytest.mark.parametrize("least_hub", [pagerank.LEAST_HUB, 5])
+def test_pagerank_matches_dense_power_iteration(spark, small, monkeypatch, least_hub):
+    monkeypatch.setattr(pagerank, "LEAST_HUB", least_hub)
     weights = exports.build_transition_weights(spark, small)
     got = {r.user_mobile: r.pr for r in weighted_pagerank(weights).collect()}
     rows = weights.collect()

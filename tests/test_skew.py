@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ringlens.operators import behaviour, circles, graph, risk
+from ringlens.operators import behaviour, circles, graph, pagerank, risk
 
 SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -65,3 +65,20 @@ def test_an_owner_who_is_called_by_everybody(strict):
     start = F.format_string("2024-01-01 00:00:%02d", F.pmod(F.hash("user_mobile"), F.lit(60)))
     calls = rows.select("*", start.alias("call_start_time"), F.lit(5).cast("bigint").alias("call_time"), F.lit("主叫").alias("call_type_name"))
     assert "skew=true" in final_plan(behaviour.cross_check(calls))
+
+
+def test_only_ranks_move_between_rounds(strict, monkeypatch):
+    plans, next_ranks = [], pagerank.next_ranks
+
+    def watched(*args):
+        ranks = next_ranks(*args)
+        plans.append(ranks._jdf.queryExecution().executedPlan().toString())
+        return ranks
+
+    monkeypatch.setattr(pagerank, "next_ranks", watched)
+    weights = risk.log_weights(graph.symmetric_edges(hub_graph(strict, 3000)))
+    ranks = pagerank.weighted_pagerank(weights, "w_base", tolerance=0.1)
+    assert ranks.orderBy(F.desc("pr")).first()["user_mobile"] == HUB
+    for plan in plans:
+        join, scan = plan.index("SortMergeJoin"), plan.index("rank_edges_")
+        assert join < scan and "Exchange" not in plan[join:scan]
