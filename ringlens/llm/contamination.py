@@ -62,7 +62,10 @@ def build_index(docs: DataFrame) -> DataFrame:
 
 
 class _Queries:
-    """Windows of a block of items: item, terms (one row each) and length."""
+    """Windows of a block of items: item, first word and length of each, over the hashes of all words.
+
+    It takes about five times the items' text, so a task can keep every block it meets.
+    """
 
     def __init__(self, texts: list[str | None]):
         words = cut_words(pa.array(texts, pa.string()), ALPHANUMERIC, lower=True)
@@ -72,8 +75,8 @@ class _Queries:
         at = np.concatenate([at, words.first[:-1][short]])
         self.item = np.searchsorted(words.first, at, side="right") - 1
         self.length = np.minimum(count[self.item], WINDOW)
-        padded = np.concatenate([hashes, np.zeros(WINDOW, np.uint64)])
-        self.terms = padded[at[:, None] + np.arange(WINDOW)]
+        self.first = at
+        self.words = np.concatenate([hashes, np.zeros(WINDOW, np.uint64)])
 
 
 def _matches(q: _Queries, ends: np.ndarray, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -82,9 +85,12 @@ def _matches(q: _Queries, ends: np.ndarray, terms: np.ndarray, counts: np.ndarra
     lists = np.concatenate([[0], np.cumsum(counts.astype(np.int64))])
     #: all posting lists as one sorted array
     postings = np.repeat(np.arange(len(terms)) * total, counts) + positions
-    term = np.minimum(np.searchsorted(terms, q.terms), max(len(terms) - 1, 0))
+    # each word is looked up once, whatever the number of windows that hold it
+    place = np.minimum(np.searchsorted(terms, q.words), max(len(terms) - 1, 0))
+    held = (terms[place] == q.words) if len(terms) else np.zeros(len(q.words), bool)
+    word = q.first[:, None] + np.arange(WINDOW)
+    term, known = place[word], held[word]
     used = np.arange(WINDOW) < q.length[:, None]
-    known = (terms[term] == q.terms) if len(terms) else np.zeros_like(used)
     frequency = np.where(used, np.where(known, lists[term + 1] - lists[term], 0) if len(terms) else 0, np.iinfo(np.int64).max)
     rare = np.argsort(frequency, axis=1, kind="stable")
     window = np.flatnonzero((known | ~used).all(axis=1))
@@ -126,7 +132,7 @@ def find_matches(index: DataFrame, items: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 if row["block"] not in blocks:
-                    blocks = {row["block"]: (_Queries([x["text"] for x in row["items"]]), np.array([x["item_id"] for x in row["items"]], object))}
+                    blocks[row["block"]] = _Queries([x["text"] for x in row["items"]]), np.array([x["item_id"] for x in row["items"]], object)
                 q, names = blocks[row["block"]]
                 ends = np.array(row["ends"], np.int64)
                 arrays = [np.frombuffer(row[c], t) for c, t in (("terms", np.uint64), ("counts", np.uint32), ("positions", np.uint32))]
@@ -151,8 +157,9 @@ def find_matches(index: DataFrame, items: DataFrame) -> DataFrame:
     count = max(-(-items.count() // BLOCK), 1)
     block = F.pmod(F.xxhash64(F.col("item_id").cast("string"), "text"), F.lit(count)).alias("block")
     item = F.struct(F.col("item_id").cast("string").alias("item_id"), "text")
-    blocks = items.groupBy(block).agg(F.collect_list(item).alias("items"))
-    # the stated items against all segments, block by block
+    blocks = stored(items.groupBy(block).agg(F.collect_list(item).alias("items")), "item-blocks")
+    # the stated items against all segments, block by block; Spark broadcasts the
+    # blocks if their files are small, and otherwise deals them out to tasks
     return index.crossJoin(blocks).mapInArrow(rows, HITS)
 
 

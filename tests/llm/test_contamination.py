@@ -52,6 +52,29 @@ def test_hits_equal_a_plain_search(spark, monkeypatch):
         assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in run(spark, docs, items)), key=str) == plain
 
 
+def test_a_task_prepares_each_block_once(spark, monkeypatch):
+    made = []
+
+    class Counted(operator._Queries):
+        def __init__(self, texts):
+            made.append(len(texts))
+            super().__init__(texts)
+
+    monkeypatch.setattr(operator, "BLOCK", 10)
+    monkeypatch.setattr(operator, "_Queries", Counted)
+    steps = []
+    frame = type(spark.range(1))
+    whole = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, f, schema: (steps.append((df, f)), whole(df, f, schema))[1])
+    index = operator.build_index(spark.createDataFrame([(1, "a b c"), (2, "d e f")], "doc_id long, text string").repartition(2))
+    items = spark.createDataFrame([(f"i{n}", f"a b c{n}") for n in range(30)], "item_id string, text string")
+    operator.find_matches(index.union(index), items)
+    # the task's function, run here over all rows as one task
+    pairs, search = steps[-1]
+    list(search(iter(pairs.toArrow().to_batches(max_chunksize=1))))
+    assert sum(made) == 30 and len(made) <= 3
+
+
 def test_a_passage_with_inserted_words_is_a_near_match(spark):
     passage = [f"p{i}" for i in range(10)]
     docs = [(1, " ".join(passage[:5] + ["very", "much"] + passage[5:])), (2, " ".join(passage[:9])), (3, " ".join(passage))]
