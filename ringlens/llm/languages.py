@@ -161,7 +161,8 @@ def identify(rows: DataFrame, languages: list[str], model: np.ndarray) -> DataFr
     whole = shares(seen, [], flat).withColumnRenamed("prior", "above")
     whole = F.lit(np.array(whole.first()["above"] or [1.0 / n] * n))
     domains = shares(seen.where("_domain IS NOT NULL"), ["_domain"], whole).withColumnRenamed("prior", "_above")
-    hosts = shares(seen.where("host IS NOT NULL").join(domains, "_domain"), ["host"], F.col("_above"))
+    # stored before it is joined, so that the rows of a popular host can be split
+    hosts = stored(shares(seen.where("host IS NOT NULL").join(domains, "_domain"), ["host"], F.col("_above")), "host-priors")
     fused = scored.join(hosts, "host", "left").withColumn("scores", F.zip_with("scores", F.coalesce("prior", whole), lambda s, p: s + F.log(p)))
     top = F.array_max("scores")
     odds = F.aggregate("scores", F.lit(0.0), lambda a, s: a + F.exp(s - top))

@@ -223,7 +223,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     found = components(links.unionByName(more))
     placed = signed.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     placed = stored(placed.select("doc_id", "body", "n_shingles", "component"), "placed")
-    firsts = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # stored before it is joined, so that a very large group can be split
+    firsts = stored(placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id")), "first-documents")
     placed = placed.join(firsts, "component", "left").select("doc_id", "body", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     unnamed = signatures(docs.where("doc_id IS NULL")).select("doc_id", "body", "n_shingles", F.col("doc_id").alias("component_id"))
     return placed.unionByName(unnamed).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

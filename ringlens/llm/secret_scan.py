@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ringlens.llm.tables import stored
 from ringlens.session import path_exists
 
 
@@ -115,6 +116,8 @@ def findings_by_path(versions: DataFrame, found: DataFrame, rules: tuple[Rule, .
     current = F.col("version") == F.element_at(F.array(*(F.lit(r.version) for r in rules)), F.array_position(order, F.col("rule")).cast("int"))
     span = F.struct("start", F.array_position(order, F.col("rule")).alias("place"), "rule", "end")
     listed = found.where(F.array_contains(order, F.col("rule"))).where(current).groupBy("blob").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    # stored before it is joined, so that the many paths of one content can be split
+    listed = stored(listed, "findings")
     paths = versions.withColumn("blob", content_address(F.col("text"))).drop("text", "spans")
     none = F.array().cast("array<struct<start:long,place:long,rule:string,end:long>>")
     return paths.join(listed, "blob", "left").withColumn("spans", F.coalesce("spans", none))

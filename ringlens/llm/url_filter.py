@@ -73,7 +73,8 @@ def propagate(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     Rank that reaches a host without edges ends there. A host reached since the
     last look has changed by its whole rank, so every chain is followed to its end.
     """
-    degree = edges.groupBy("kind", "src").agg(F.count("*").alias("degree"))
+    # stored before it is joined, so that the edges of a popular host can be split
+    degree = stored(edges.groupBy("kind", "src").agg(F.count("*").alias("degree")), "host-degrees")
     edges = stored(edges.join(degree, ["kind", "src"]).withColumn("part", DAMPING / F.col("degree")), "host-edges")
     start = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("rank"))
     rank = start
@@ -106,7 +107,8 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     backward = links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"))
     ranks = propagate(forward.unionByName(backward), seeds)
     rank = lambda name: F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("rank"))), F.lit(0.0)).alias(name)
-    hosts = ranks.groupBy("host").agg(rank("trust"), rank("distrust"))
+    # stored, so that the pages of a popular host can be split
+    hosts = stored(ranks.groupBy("host").agg(rank("trust"), rank("distrust")), "hosts")
     by_host = F.when(F.col("distrust") > RATIO * F.col("trust"), "block").otherwise("allow")
     judged = placed.join(hosts, "host", "left")
     return judged.select(

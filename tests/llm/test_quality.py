@@ -1,5 +1,6 @@
 """Quality counts against plain Python; the verdict on made-up good and junk texts."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -30,6 +31,29 @@ def test_counts_of_odd_and_ordinary_texts(spark):
         assert not (r["base_failed"] and r["kept"])
 
 
+def slots(text):
+    """The hashed runs of four bytes of a text."""
+    data = (text or "").encode()
+    return [(int.from_bytes(data[i : i + 4], "little") * 0x9E3779B1 & 0xFFFFFFFF) >> 16 for i in range(len(data) - 3)]
+
+
+def test_scores_equal_a_plain_likelihood_ratio(spark):
+    rows = documents(families=3)
+    good = {doc_id for doc_id, _ in rows[::4]}
+    corpus = Counter(s for _, text in rows for s in slots(text))
+    target = Counter(s for doc_id, text in rows if doc_id in good for s in slots(text))
+    size = 1 << 16
+
+    def ratio(s):
+        return math.log((target[s] + 1) / (target.total() + size)) - math.log((corpus[s] + 1) / (corpus.total() + size))
+
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id in good], "doc_id long, quality int")
+    found = {r["doc_id"]: r["score"] for r in judge(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), labels).collect()}
+    for doc_id, text in rows:
+        grams = slots(text)
+        assert abs(found[doc_id] - sum(map(ratio, grams)) / max(len(grams), 1)) < 1e-5
+
+
 def test_junk_is_rejected_and_unseen_good_text_kept(spark):
     rng = random.Random(3)
     good = [" ".join(words(rng, 120)) for _ in range(60)]

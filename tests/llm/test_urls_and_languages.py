@@ -1,13 +1,16 @@
 """URL verdicts on a made-up web, and languages of held-out documents."""
 
+import math
 import os
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from ringlens.llm import languages
 from ringlens.llm.languages import declared_language, identify, learn, visible_text
-from ringlens.llm.url_filter import Rule, judge_urls
+from ringlens.llm.url_filter import DAMPING, Rule, judge_urls, propagate
 from pyspark.sql import functions as F
 
 RULES = (Rule("allow", "good.org", "/"), Rule("block", "bad.net", "/"), Rule("allow", "bad.net", "/about/"))
@@ -43,6 +46,60 @@ def test_long_chains_are_followed_beside_many_unlinked_seeds(spark):
     assert [r["host"] for r in judged.where("verdict = 'allow'").collect()] == ["other.com"]
 
 
+def test_ranks_equal_a_dense_solution(spark):
+    rng = random.Random(8)
+    n = 40
+    edges = {(kind, rng.randrange(n), rng.randrange(n)) for kind in ("trust", "distrust") for _ in range(120)}
+    edges |= {("trust", i, 0) for i in range(n)}
+    seeds = {"trust": {0: 0.75, 7: 0.25}, "distrust": {3: 1.0}}
+    found = propagate(
+        spark.createDataFrame([(k, f"h{a}", f"h{b}") for k, a, b in edges], "kind string, src string, dst string"),
+        spark.createDataFrame([(k, f"h{h}", s) for k, of in seeds.items() for h, s in of.items()], "kind string, host string, seed double"),
+    ).collect()
+    for kind, of in seeds.items():
+        moves = np.zeros((n, n))
+        for k, a, b in edges:
+            if k == kind:
+                moves[b, a] = 1
+        moves /= np.maximum(moves.sum(axis=0), 1)
+        exact = np.linalg.solve(np.eye(n) - DAMPING * moves, (1 - DAMPING) * np.array([of.get(i, 0.0) for i in range(n)]))
+        ranks = {r["host"]: r["rank"] for r in found if r["kind"] == kind}
+        assert all(abs(ranks.get(f"h{i}", 0.0) - x) <= 1e-3 * x for i, x in enumerate(exact))
+
+
+def test_probabilities_equal_bayes_by_hand(spark):
+    known, slots = ["de", "en", "fr"], 1 << languages.SLOT_BITS
+    model = np.log(np.random.default_rng(5).dirichlet(np.ones(slots), 3)).astype(np.float32)
+    rows = [("ab" * (i % 40), (None, "de", "fr", "xx")[i % 4], (None, "a.x.de", "b.x.de", "y.fr", "z.org")[i % 5]) for i in range(60)]
+    found = identify(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id long, text string, declared string, host string"), known, model)
+
+    def named(name, right):
+        return [math.log(right if x == name else (1 - right) / 2) if name in known else 0.0 for x in known]
+
+    scores = []
+    for text, declared, host in rows:
+        data = text.encode()
+        grams = [(int.from_bytes(data[i : i + 3], "little") * 0x9E3779B1 & 0xFFFFFFFF) >> (32 - languages.SLOT_BITS) for i in range(len(data) - 2)]
+        weight = min(len(grams), languages.EVIDENCE) / max(len(grams), 1)
+        parts = [weight * float(model[i][grams].astype(float).sum()) if grams else 0.0 for i in range(3)]
+        suffix = languages.SUFFIXES.get((host or "").rsplit(".", 1)[-1])
+        scores.append([a + b + c for a, b, c in zip(parts, named(declared, languages.DECLARED_RIGHT), named(suffix, languages.SUFFIX_RIGHT))])
+
+    def shares(group, above):
+        best = Counter(s.index(max(s)) for s, (_, _, host) in zip(scores, rows) if group(host))
+        return [(best[i] + languages.SMOOTHING * above[i]) / (best.total() + languages.SMOOTHING) for i in range(3)]
+
+    whole = shares(lambda h: True, [1 / 3] * 3)
+    for r in found.collect():
+        host, prior = rows[r["id"]][2], whole
+        if host:
+            domain = host.split(".")[-2:]
+            prior = shares(lambda h: h == host, shares(lambda h: h and h.split(".")[-2:] == domain, whole))
+        fused = [math.exp(s) * p for s, p in zip(scores[r["id"]], prior)]
+        assert r["language"] == known[fused.index(max(fused))]
+        assert abs(r["probability"] - max(fused) / sum(fused)) < 1e-6
+
+
 def test_held_out_documents_and_other_evidence(spark):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND length(text) > 40")
     half = F.pmod(F.xxhash64("text"), F.lit(2))
