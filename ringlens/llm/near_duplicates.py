@@ -10,9 +10,12 @@ or more (intersection over union). The stages:
 3. In each bucket every class is compared with the bucket's smallest one: first
    by its minima, then by the full sets. Confirmed links give components.
 4. Buckets that still hold several components can hide links between other
-   members. These are grouped into families, and all classes of a family that
-   lie in different components are compared on their full sets, in blocks of
-   bounded size. Only links are written, never the compared pairs.
+   members. These are grouped into families. A family too large for one block
+   is first split by its rarest shingles: two linked classes must share one of
+   them, so look-alikes that differ in a quarter of their text part here.
+   All classes of a family that lie in different components are then compared
+   on their full sets, in blocks of bounded size. Only links are written, never
+   the compared pairs.
 5. Components over all links give each document's group.
 """
 
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringlens.llm.components import components
@@ -176,20 +179,65 @@ def _links_between(table: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array([a for a, _ in found], pa.int64()), "v": pa.array([b for _, b in found], pa.int64())})
 
 
+def _shingle_rows(sets: DataFrame, step: int = 100_000) -> DataFrame:
+    """(family, component, key, n, shingle): one row per shingle of each class, n being its number of shingles."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shingles = np.frombuffer(batch.column("shingles")[i].as_buffer(), np.int64)
+                for at in range(0, len(shingles), step):
+                    part = shingles[at : at + step]
+                    of = batch.slice(i, 1).select(["family", "component", "key"]).take(pa.array(np.zeros(len(part), np.int64)))
+                    yield pa.RecordBatch.from_arrays([*of.columns, pa.array(np.full(len(part), len(shingles))), pa.array(part)], [*of.schema.names, "n", "shingle"])
+
+    return sets.select("family", "component", "key", "shingles").mapInArrow(rows, "family long, component long, key long, n long, shingle long")
+
+
+def _split_families(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The classes (family, component, key) that can still have links, in smaller families.
+
+    Put the shingles of every set in one order, rarest in the family first. The
+    first shingle that two linked sets share then stands early in both: no later
+    than all but 6/7 of the smaller set, and all but 3/4 of the larger one.
+    Classes that share no such shingle with another component have no link.
+    """
+    place = ["family", "shingle"]
+    spread = F.min("component") < F.max("component")
+    rows = stored(_shingle_rows(members.join(sets.select("key", "shingles"), "key")), "family-shingles")
+    shared = stored(rows.groupBy(*place).agg(F.count("*").alias("held"), spread.alias("spread")).where("spread").drop("spread"), "shared-shingles")
+    # shingles of one component alone come first in the order; they are counted, not sent
+    ordered = Window.partitionBy("key").orderBy("held", "shingle")
+    behind = F.col("n") - F.count("*").over(Window.partitionBy("key")) + F.row_number().over(ordered) - 1
+    early = (
+        rows.join(shared, place).withColumn("before", behind)
+        .where("4 * before <= n")
+        .select(*place, "component", "key", F.expr("7 * before <= n").alias("first"))
+    )
+    early = stored(early, "early-shingles")
+    met = stored(early.groupBy(*place).agg(F.min("component").alias("low"), (spread & F.bool_or("first")).alias("open")).where("open").drop("open"), "meetings")
+    still = stored(early.join(met, place).select("component", "key", "low").distinct(), "split-classes")
+    return _families(still)
+
+
+def _families(met: DataFrame) -> DataFrame:
+    """(family, component, key) of classes (component, key, low) that met the component low."""
+    families = components(met.select(F.col("component").alias("u"), F.col("low").alias("v")))
+    named = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
+    return stored(met.select("component", "key").distinct().join(named, "component").select("family", "component", "key"), "families")
+
+
 def _links_in_families(bands: DataFrame, known: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between the components that still meet in a bucket."""
     placed = (
         bands.join(known.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
     )
     spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ones = stored(placed.join(spans.select("bucket", "low"), "bucket").select("key", "component", "low").distinct(), "open-classes")
-    families = components(open_ones.select(F.col("component").alias("u"), F.col("low").alias("v")))
-    members = stored(
-        open_ones.select("key", "component").distinct().join(families.select(F.col("node").alias("component"), F.col("component").alias("family")), "component"),
-        "families",
-    )
+    members = _families(stored(placed.join(spans.select("bucket", "low"), "bucket").select("key", "component", "low").distinct(), "open-classes"))
+    large = stored(members.groupBy("family").count().where(F.col("count") > BLOCK).select("family"), "large-families")
+    members = members.join(large, "family", "left_anti").unionByName(_split_families(members.join(large, "family"), sets))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    sized = members.join(members.groupBy("family").agg(F.count("*").alias("size")), "family").withColumn("blocks", blocks)
+    sized = members.join(stored(members.groupBy("family").agg(F.count("*").alias("size")), "family-sizes"), "family").withColumn("blocks", blocks)
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     dealt = (
         sized.withColumn("own", own)

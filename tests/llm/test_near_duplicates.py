@@ -2,6 +2,7 @@
 
 import re
 
+import numpy as np
 import pytest
 from samples import documents
 
@@ -35,6 +36,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
     assert {tuple(r) for r in found} == expected(rows) and len(found) == len(rows)
 
 
+def test_look_alikes_without_links_leave_their_family(spark):
+    """Pages of one template, each with its own third, and two linked pairs among them."""
+    template = np.arange(1, 201)
+    own = {k: np.arange(1000 * k, 1000 * k + 100) for k in range(1, 61)}
+    pages = {k: np.concatenate([template, own[k]]) for k in own}
+    pages[61] = np.concatenate([template, own[1][:80], np.arange(70000, 70020)])
+    pages[62] = np.concatenate([template[:180], own[2][:60]])
+    sets = spark.createDataFrame([(k, bytearray(np.sort(p).astype(np.uint64).tobytes())) for k, p in pages.items()], "key long, shingles binary")
+    members = sets.selectExpr("1L AS family", "key AS component", "key")
+    found = operator._split_families(members, sets).collect()
+    assert {(r.family, r.key) for r in found} == {(1, 1), (1, 61), (2, 2), (2, 62)}
+
+
 def test_repeated_ids_missing_ids_and_empty_tables(spark):
     text = "these are seven words in one text"
     rows = [(5, text), (5, text), (2, text), (None, text), (7, "short"), (7, None)]
