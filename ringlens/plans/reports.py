@@ -8,7 +8,7 @@ where needed) and returns a lazy DataFrame.  They share one chain:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringlens.functions.text import not_blank
@@ -184,27 +184,32 @@ def doubly_observed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- whole-table summaries -----------------------------------------------
 
-def _line_summary(parsed: DataFrame) -> DataFrame:
-    """One row of per-line counts from one pass over distinct parsed lines.
+def _per_line(parsed: DataFrame, *more: Column) -> DataFrame:
+    """One narrow row per distinct line: its flags, its owner and its raw calls.
 
     Raw calls are counted as the sizes of the usable lines' record lists, so
-    this branch never explodes calls.
+    calls are never exploded.  Blank lines have no flag but ``blank``.
     """
     records = F.flatten(F.transform(F.col("report.task_data.call_info"),
                                     lambda e: e["call_record"]))
+    filled = F.coalesce(not_blank("value"), F.lit(False))
     owned_line = ~F.col("bad_json") & ~F.col("no_owner")
-    usable_line = owned_line & ~F.col("bad_calls")
-    per_line = (parsed.select("batch_file", "line_no", "user_mobile", "bad_json", "no_owner",
-                              "bad_calls", owned_line.alias("owned"),
-                              F.when(usable_line, F.size(records)).otherwise(F.lit(0)).alias("n"))
-                .dropDuplicates(["batch_file", "line_no"]))
-    return per_line.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("bad_json").alias("bad_json"),
-        F.count_if("no_owner").alias("no_owner"),
-        F.count_if("bad_calls").alias("bad_calls"),
-        F.count_distinct(F.when(F.col("owned"), F.col("user_mobile"))).alias("owners"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_calls"))
+    return (parsed.select("batch_file", "line_no", *more,
+                          (~not_blank("value")).alias("blank"),
+                          (F.col("bad_json") & filled).alias("bad_json"), "no_owner", "bad_calls",
+                          F.when(owned_line, F.col("user_mobile")).alias("owner"),
+                          F.when(owned_line & ~F.col("bad_calls"), F.size(records))
+                          .otherwise(F.lit(0)).alias("n"))
+            .dropDuplicates(["batch_file", "line_no"]))
+
+
+def _line_counts() -> list[Column]:
+    """Aggregates over the rows of ``_per_line``."""
+    return [F.count(F.lit(1)).alias("lines"),
+            F.count_if("blank").alias("blank_lines"),
+            *[F.count_if(flag).alias(flag) for flag in ("bad_json", "no_owner", "bad_calls")],
+            F.count_distinct("owner").alias("owners"),
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("raw_calls")]
 
 
 def _call_summary(deduped: DataFrame) -> DataFrame:
@@ -217,25 +222,16 @@ def _call_summary(deduped: DataFrame) -> DataFrame:
 def report_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: damaged lines, and call counts at each cleaning stage.
 
-    Three passes: distinct raw lines (blank or not, no parsing), one narrow
-    aggregate over distinct parsed lines, and one over deduplicated calls.
+    Two passes over the lines: one narrow aggregate over all of them, blank
+    ones included, and one over deduplicated calls.
     """
-    raw = report_lines(spark, data_dir)
-    line_counts = (raw.select("batch_file", "line_no", (~not_blank("value")).alias("blank"))
-                   .dropDuplicates(["batch_file", "line_no"])
-                   .agg(F.count(F.lit(1)).alias("lines"),
-                        F.count_if("blank").alias("blank_lines")))
-    parsed = rep.parse_lines(raw)
-    lines_part = _line_summary(parsed)
+    parsed = rep.parse_lines(report_lines(spark, data_dir), with_blank=True)
     calls_part = _call_summary(calls.dedup_calls(calls.explode_calls(parsed)))
-    per_line = lines_part.select(F.struct(*lines_part.columns)).scalar()
     per_call = calls_part.select(F.struct(*calls_part.columns)).scalar()
-    return line_counts.select(
-        "lines", "blank_lines",
-        per_line["bad_json"].alias("bad_json"), per_line["no_owner"].alias("no_owner"),
-        per_line["bad_calls"].alias("bad_calls"), per_line["raw_calls"].alias("raw_calls"),
+    return _per_line(parsed).agg(*_line_counts()).select(
+        "lines", "blank_lines", "bad_json", "no_owner", "bad_calls", "raw_calls",
         per_call["dedup_calls"].alias("dedup_calls"), per_call["human_calls"].alias("human_calls"),
-        per_line["owners"].alias("owners"))
+        "owners")
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +244,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parsed_reports(spark, data_dir)
     deduped = calls.dedup_calls(calls.explode_calls(parsed))
     edges = graph.call_edges(graph.observer_edges(calls.orient_calls(calls.human_calls(deduped))))
-    per_line = _line_summary(parsed).selectExpr(
+    per_line = _per_line(parsed).agg(*_line_counts()).selectExpr(
         "stack(3, 'lines', lines, 'profiles', owners, 'raw_calls', raw_calls) AS (name, n)")
     per_call = _call_summary(deduped).selectExpr(
         "stack(2, 'calls', dedup_calls, 'human_calls', human_calls) AS (name, n)")
@@ -263,36 +259,14 @@ def monthly_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The month is the folder part of ``batch_file``.  A report is late when
     its creation month (the first seven characters of ``created_time``) is
-    before the month of the file it arrived in.  One narrow aggregate over
-    raw lines and one over parsed lines, joined on the month (a few rows).
+    before the month of the file it arrived in.  All counts come from one
+    narrow aggregate over the parsed lines.
     """
-    raw = report_lines(spark, data_dir)
-    upload_month = F.substring_index(F.col("batch_file"), "/", 1)
-    month = upload_month.alias("month")
-    line_counts = (raw.select("batch_file", "line_no", month, (~not_blank("value")).alias("blank"))
-                   .dropDuplicates(["batch_file", "line_no"])
-                   .groupBy("month")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.count_if("blank").alias("blank_lines")))
-    parsed = rep.parse_lines(raw)
-    records = F.flatten(F.transform(F.col("report.task_data.call_info"),
-                                    lambda e: e["call_record"]))
-    owned_line = ~F.col("bad_json") & ~F.col("no_owner")
-    late = owned_line & F.coalesce(
-        F.substring(F.col("report.created_time"), 1, 7) < upload_month, F.lit(False))
-    per_line = (parsed.select("batch_file", "line_no", month, "user_mobile", "bad_json",
-                              "no_owner", "bad_calls", owned_line.alias("owned"), late.alias("late"),
-                              F.when(owned_line & ~F.col("bad_calls"), F.size(records))
-                              .otherwise(F.lit(0)).alias("n"))
-                .dropDuplicates(["batch_file", "line_no"]))
-    flag_counts = per_line.groupBy("month").agg(
-        F.count_if("bad_json").alias("bad_json"),
-        F.count_if("no_owner").alias("no_owner"),
-        F.count_if("bad_calls").alias("bad_calls"),
-        F.count_distinct(F.when(F.col("owned"), F.col("user_mobile"))).alias("owners"),
-        F.count_if("late").alias("late_reports"),
-        F.sum("n").cast("bigint").alias("raw_calls"))
-    zero = F.lit(0).cast("bigint")
-    return (line_counts.join(flag_counts, "month", "left")
-            .select("month", "lines", "blank_lines",
-                    *[F.coalesce(F.col(c), zero).alias(c) for c in
-                      ("bad_json", "no_owner", "bad_calls", "owners", "late_reports", "raw_calls")]))
+    parsed = rep.parse_lines(report_lines(spark, data_dir), with_blank=True)
+    month = F.substring_index(F.col("batch_file"), "/", 1)
+    early = F.coalesce(F.substring(F.col("report.created_time"), 1, 7) < month, F.lit(False))
+    late = ~F.col("bad_json") & ~F.col("no_owner") & early
+    return (_per_line(parsed, month.alias("month"), late.alias("late"))
+            .groupBy("month").agg(*_line_counts(), F.count_if("late").alias("late_reports"))
+            .select("month", "lines", "blank_lines", "bad_json", "no_owner", "bad_calls",
+                    "owners", "late_reports", "raw_calls"))

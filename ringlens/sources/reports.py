@@ -75,7 +75,8 @@ def _owner(text: Column, line: Column) -> Column:
     return F.when(~other, text).when(F.schema_of_variant(value) == "STRING", text)
 
 
-def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+def parse_lines(lines: DataFrame, partitions: int | None = None,
+                with_blank: bool = False) -> DataFrame:
     """Parse every non-blank line; copies of a line are not removed here.
 
     Output: the input's columns but ``value``'s text is kept as ``value``, plus
@@ -84,12 +85,13 @@ def parse_lines(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     caller does not use are pruned by Catalyst, so the hash is computed only
     when needed.  ``partitions`` spreads the lines over that many tasks first:
     a few large Parquet row groups would leave cores idle, at the price of a
-    shuffle of the raw text.
+    shuffle of the raw text.  ``with_blank`` keeps blank lines too, as bad JSON
+    without an owner, for jobs that count them.
     """
     if partitions:
         lines = lines.repartition(partitions)
     keep = [c for c in lines.columns if c != "value"]
-    parsed = (lines.where(not_blank("value"))
+    parsed = ((lines if with_blank else lines.where(not_blank("value")))
               .select(*keep, "value",
                       F.inline(F.array(F.struct(
                           wrapped_json(F.col("value"), REPORT_TYPE).alias("_r"))))))
