@@ -235,7 +235,8 @@ def _links_in_families(bands: DataFrame, known: DataFrame, sets: DataFrame) -> D
     spans = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     members = _families(stored(placed.join(spans.select("bucket", "low"), "bucket").select("key", "component", "low").distinct(), "open-classes"))
     large = stored(members.groupBy("family").count().where(F.col("count") > BLOCK).select("family"), "large-families")
-    members = members.join(large, "family", "left_anti").unionByName(_split_families(members.join(large, "family"), sets))
+    if not large.isEmpty():
+        members = members.join(large, "family", "left_anti").unionByName(_split_families(members.join(large, "family"), sets))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     sized = members.join(stored(members.groupBy("family").agg(F.count("*").alias("size")), "family-sizes"), "family").withColumn("blocks", blocks)
     own = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
