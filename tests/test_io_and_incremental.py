@@ -12,7 +12,7 @@ from ringlens.schemas import EXPOSURE_SCHEMA, VERTEX_SCHEMA
 from ringlens.sources import exports as exp
 from ringlens.sources import reports as rep
 from ringlens.sources import sinks
-from ringlens.sources.tables import scan_lines
+from ringlens.sources.tables import report_lines, scan_lines
 from ringlens.streaming import report_stream
 
 
@@ -30,6 +30,23 @@ def test_exposure_saves_and_reloads_unchanged(spark, data_root, scratch):
     assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) <= 200
 
 
+def test_report_lines_are_read_in_small_pieces(spark, scratch):
+    lines_frame(spark).repartition(4).write.parquet(f"{scratch}/report_lines.parquet")
+    # Each file counts as 8 MB more than it has, so that small ones stand for large ones.
+    settings = {"spark.sql.files.openCostInBytes": "8m", "spark.sql.files.minPartitionNum": "1"}
+    before = spark.conf.getAll
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = report_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() == 2
+        assert _same(lines, lines_frame(spark))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert spark.conf.getAll == before
+
+
 def test_vertex_csv_round_trip(spark, data_root, scratch):
     build = builds.build_graph(spark, lines_frame(spark), f"{scratch}/graph", 2, 1)
     text = spark.read.text(f"{scratch}/graph/vertices.csv")
