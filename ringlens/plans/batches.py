@@ -135,7 +135,7 @@ class StandingTables:
         which feeds all three tables.  The work grows with the batch alone.
         """
         from ringlens.plans.builds import stage_reports
-        parsed = stored(stage_reports(lines), "staged-reports")
+        parsed = stored(stage_reports(lines), "staged-reports", long_rows=True)
         rejected = (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
                     .withColumn("batch", F.lit(batch)))
         return self._commit(profile_candidates(parsed), call_candidates(parsed), rejected, batch)

@@ -76,7 +76,7 @@ def _edges_of(staged: DataFrame) -> DataFrame:
 
 def _build(spark: SparkSession, lines: DataFrame, out_dir: str, profile_table,
            edge_parts: int | None, vertex_parts: int | None) -> GraphBuild:
-    staged = sinks.stored(stage_reports(lines), "staged-reports")
+    staged = sinks.stored(stage_reports(lines), "staged-reports", long_rows=True)
     counts = _write_quarantine(staged, f"{out_dir}/quarantine")
     sinks.save_table(_edges_of(staged), f"{out_dir}/edges.parquet")
     edges = sinks.load_table(spark, f"{out_dir}/edges.parquet")
