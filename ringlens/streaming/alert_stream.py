@@ -27,7 +27,7 @@ from ringlens.functions.phones import is_human_counterpart
 from ringlens.operators.calls import explode_calls
 from ringlens.session import fresh_path, path_exists
 from ringlens.sources.reports import parse_lines
-from ringlens.sources.sinks import stored
+from ringlens.sources.sinks import in_small_pieces, stored
 from ringlens.sources.tables import OVERDUE_LISTS, REPORT_LINES
 from ringlens.sources.watchlist import listed_numbers
 from ringlens.streaming.report_stream import LINE_SCHEMA
@@ -104,14 +104,13 @@ def run_alert_stream(spark: SparkSession, reports: str, lists: str, state_dir: s
     processes what has arrived and stops; otherwise it keeps running and the
     caller owns the returned query.
     """
-    def arriving(schema: str, source: str) -> DataFrame:
-        reader = spark.readStream.schema(schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(source)
-
-    events = contact_events(arriving(LINE_SCHEMA, reports)).unionByName(
-        listing_events(arriving(LIST_SCHEMA, lists)))
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+    def arriving(session: SparkSession, schema: str, source: str) -> DataFrame:
+        return session.readStream.schema(schema).options(**options).parquet(source)
+
+    lines = in_small_pieces(spark, lambda s: arriving(s, LINE_SCHEMA, reports))
+    events = contact_events(lines).unionByName(listing_events(arriving(spark, LIST_SCHEMA, lists)))
     writer = (events.writeStream.foreachBatch(_apply_epoch(state_dir))
               .option("checkpointLocation", f"{state_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -26,7 +26,7 @@ from ringlens.operators.calls import CALL_KEY
 from ringlens.plans.batches import call_candidates, calls_view
 from ringlens.session import path_exists
 from ringlens.sources import reports as rep
-from ringlens.sources.sinks import stored
+from ringlens.sources.sinks import in_small_pieces, stored
 from ringlens.sources.tables import REPORT_LINES
 
 LINE_SCHEMA = "batch_file STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, value STRING"
@@ -35,7 +35,7 @@ LINE_SCHEMA = "batch_file STRING, line_no BIGINT, received_at TIMESTAMP_NTZ, val
 def _apply_epoch(state_dir: str):
     def apply(batch: DataFrame, epoch: int) -> None:
         from ringlens.plans.builds import stage_reports
-        parsed = stored(stage_reports(batch), "staged-reports")
+        parsed = stored(stage_reports(batch), "staged-reports", long_rows=True)
         (rep.quarantine(parsed).dropDuplicates(["batch_file", "line_no"])
          .write.mode("overwrite").json(f"{state_dir}/quarantine/epoch={epoch}"))
         (call_candidates(parsed)
@@ -51,10 +51,8 @@ def run_report_stream(spark: SparkSession, source: str, state_dir: str,
     With ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running and the caller owns the returned query.
     """
-    reader = spark.readStream.schema(LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.parquet(source)
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    lines = in_small_pieces(spark, lambda s: s.readStream.schema(LINE_SCHEMA).options(**options).parquet(source))
     writer = (lines.writeStream.foreachBatch(_apply_epoch(state_dir))
               .option("checkpointLocation", f"{state_dir}/_checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
