@@ -35,7 +35,11 @@ _RECORD = 3  # longest record of hits, in the two low bits of a guess
 
 
 class _Model:
-    """The shared predictions; `mix` comes before and `learn` after each step."""
+    """The shared predictions; `mix` comes before and `learn` after each step.
+
+    Lanes rarely agree, so choices between two arrays are written as arithmetic,
+    which is faster here than np.where.
+    """
 
     def __init__(self, lanes: int, size: int):
         self.size = size
@@ -61,12 +65,12 @@ class _Model:
         self.one = self.last
         self.two = self.size + (((self.before * 0x2C1B3C6D + self.last * 0x297A2D39) >> 7) & (_CONTEXTS - 1))
         self.known1, self.known2 = self.guesses[self.one], self.guesses[self.two]
-        self.guess1, self.guess2 = self.known1 >> 2, self.known2 >> 2
+        self.guess1, self.guess2 = (self.known1 >> 2).astype(np.int64), (self.known2 >> 2).astype(np.int64)
         self.state = (self.known1 & _RECORD) * 4 + (self.known2 & _RECORD) + 16 * (self.guess1 == self.guess2)
         share = self.hits / self.hits.sum(axis=1, keepdims=True) * (15 / 16)
         weights = (share[:, :2] * (1 << _WEIGHT)).astype(np.int64)
         weights[16:, 0] = 0
-        self.weight1, self.weight2 = weights[self.state, 0] << (_TOTAL - _WEIGHT), weights[self.state, 1] << (_TOTAL - _WEIGHT)
+        self.weight1, self.weight2 = (w[self.state] for w in np.ascontiguousarray(weights.T) << (_TOTAL - _WEIGHT))
         self.rest = ((1 << _WEIGHT) - weights.sum(axis=1))[self.state]
 
     def below(self, ids: np.ndarray) -> np.ndarray:
@@ -81,28 +85,32 @@ class _Model:
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds each value."""
-        swap = self.guess1 < self.guess2
-        low, high = np.where(swap, self.guess1, self.guess2), np.where(swap, self.guess2, self.guess1)
-        weight_low, weight_high = np.where(swap, self.weight1, self.weight2), np.where(swap, self.weight2, self.weight1)
-        is_low = (value >= self.below(low)) & (value < self.below(low + 1) + weight_low)
-        value = value - weight_low * (value >= self.below(low + 1) + weight_low)
+        low, high = np.minimum(self.guess1, self.guess2), np.maximum(self.guess1, self.guess2)
+        swapped = (self.weight1 - self.weight2) * (self.guess1 < self.guess2)
+        weight_low, weight_high = self.weight2 + swapped, self.weight1 - swapped
+        beyond = value >= self.below(low + 1) + weight_low
+        is_low = (value >= self.below(low)) & ~beyond
+        value = value - weight_low * beyond
         is_high = ~is_low & (value >= self.below(high)) & (value < self.below(high + 1) + weight_high)
         value = value - weight_high * (value >= self.below(high + 1) + weight_high)
-        ids = np.where(is_low, low, high)
+        ids = high + (low - high) * is_low
         other = np.flatnonzero(~is_low & ~is_high)
         place = (((value[other] + 1) << (_COUNTS + _WEIGHT - _TOTAL)) - 1) // self.rest[other]
         if self.owner is None:
-            self.owner = np.repeat(np.arange(self.size), np.diff(self.cumulative))
+            self.owner = np.repeat(np.arange(self.size, dtype=np.int32), np.diff(self.cumulative))
         ids[other] = self.owner[place]
         return ids
 
     def learn(self, ids: np.ndarray) -> None:
         hit1, hit2 = self.guess1 == ids, self.guess2 == ids
-        outcome = np.where(hit2, 1, np.where(hit1, 0, 2))
+        outcome = hit2 + 2 * ~(hit1 | hit2)
         self.hits += np.bincount(self.state * 3 + outcome, minlength=96).reshape(32, 3)
+        new = ids.astype(np.int32) << 2
         for context, known, hit in ((self.one, self.known1, hit1), (self.two, self.known2, hit2)):
             record = known & _RECORD
-            self.guesses[context] = np.where(hit, known + (record < _RECORD), np.where(record > 0, known - 1, ids << 2))
+            # a hit lengthens the record, a miss shortens it; without a record the id becomes the guess
+            kept = known + (hit & (record < _RECORD)) - ~hit
+            self.guesses[context] = kept + (new - kept) * ~(hit | (record > 0))
         self.before, self.last = self.last, ids
         self.fresh.append(ids)
         self.steps += 1

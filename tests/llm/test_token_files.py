@@ -23,6 +23,11 @@ def test_any_ids_survive(ids):
     assert decode(encode(np.array(ids, np.int64))).tolist() == ids
 
 
+def test_blocks_keep_their_bytes():
+    """Files written by earlier versions must stay readable."""
+    assert zlib.crc32(encode(np.arange(20_000) ** 2 % 997)) == 4004588238
+
+
 def test_repetitive_ids_shrink_and_damage_is_noticed():
     rng = np.random.default_rng(2)
     ids = np.tile(rng.integers(0, 50_000, 500), 400)
