@@ -8,8 +8,10 @@ Only ranks move between rounds.  The edges are written once, bucketed by
 of all edges would overfill their bucket: their edges are kept apart, spread over
 all tasks, and their ranks are broadcast.  At most ``HUBS`` numbers can own that
 share, whatever the size of the graph.  Contributions are summed by ``dst``
-before they are shuffled, and each round's ranks are checkpointed to the shared
-state folder, so a lost executor repeats single tasks.
+before they are shuffled.  That sum only helps where a task sees several edges
+into the same number, so buckets are few and large: their count follows the
+edges, not the session's shuffle partitions.  Each round's ranks are
+checkpointed to the shared state folder, so a lost executor repeats single tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from ringlens.sources.sinks import stored
 HUBS = 10_000
 #: Numbers with fewer edges than this are never hubs, however small the graph.
 LEAST_HUB = 1_000
+#: Edges in one bucket, which one task joins and sums: some 100 MB of its memory.
+BUCKET_EDGES = 1_000_000
+#: At least so many buckets, for several tasks to share a small graph.
+LEAST_BUCKETS = 8
 
 
 def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
@@ -53,19 +59,20 @@ def weighted_pagerank(weights: DataFrame, weight_col: str = "w_biased",
     edges = table.where("w IS NOT NULL").join(degrees.select(F.col("src").alias("dst")), "dst", "left_semi")
     of_hubs = stored(edges.join(hubs, "src", "left_semi"), "hub-edges")
     name = f"rank_edges_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(total // BUCKET_EDGES + 1, LEAST_BUCKETS)
     (edges.join(hubs, "src", "left_anti").repartition(buckets, "src")
      .write.bucketBy(buckets, "src").sortBy("src").option("path", fresh_path(spark, "rank-edges")).saveAsTable(name))
     try:
-        return _settled(spark.table(name), of_hubs, vertices, n, d, tolerance, max_rounds, check_every)
+        return _settled(spark.table(name), of_hubs, vertices, buckets, n, d, tolerance, max_rounds, check_every)
     finally:
         spark.sql(f"DROP TABLE {name}")  # the entry in the catalog; files stay in the state folder
 
 
-def next_ranks(edges: DataFrame, of_hubs: DataFrame, rank: DataFrame, base: float, d: float) -> DataFrame:
+def next_ranks(edges: DataFrame, of_hubs: DataFrame, rank: DataFrame, buckets: int, base: float, d: float) -> DataFrame:
     """One round over rank (user_mobile, hub, pr): the base rank and what neighbours pass on."""
     ranks = rank.select(F.col("user_mobile").alias("src"), "hub", "pr")
-    passed = (edges.join(ranks.where("NOT hub").drop("hub"), "src")
+    # Dealt like the buckets, so that the join leaves the edges where they are.
+    passed = (edges.join(ranks.where("NOT hub").drop("hub").repartition(buckets, "src"), "src")
               .unionByName(of_hubs.join(F.broadcast(ranks.where("hub").drop("hub")), "src")))
     # A zero for every number keeps those that nothing reaches.
     zeros = rank.select(F.col("user_mobile").alias("dst"), "hub", F.lit(0.0).alias("c"))
@@ -74,11 +81,11 @@ def next_ranks(edges: DataFrame, of_hubs: DataFrame, rank: DataFrame, base: floa
             .agg(F.max("hub").alias("hub"), (F.lit(base) + F.lit(d) * F.sum("c")).alias("pr")))
 
 
-def _settled(edges: DataFrame, of_hubs: DataFrame, vertices: DataFrame, n: int, d: float,
+def _settled(edges: DataFrame, of_hubs: DataFrame, vertices: DataFrame, buckets: int, n: int, d: float,
              tolerance: float, max_rounds: int, check_every: int) -> DataFrame:
     rank = previous = vertices.withColumn("pr", F.lit(1.0 / n))
     for step in range(1, max_rounds + 1):
-        rank = next_ranks(edges, of_hubs, rank, (1.0 - d) / n, d).checkpoint(eager=True)
+        rank = next_ranks(edges, of_hubs, rank, buckets, (1.0 - d) / n, d).checkpoint(eager=True)
         if step % check_every == 0:
             change = (rank.join(previous.select("user_mobile", F.col("pr").alias("old")), "user_mobile")
                       .agg(F.max(F.abs(F.col("pr") - F.col("old")) / F.col("pr"))).first()[0])

@@ -82,3 +82,26 @@ def test_only_ranks_move_between_rounds(strict, monkeypatch):
     for plan in plans:
         join, scan = plan.index("SortMergeJoin"), plan.index("rank_edges_")
         assert join < scan and "Exchange" not in plan[join:scan]
+
+
+@pytest.mark.parametrize(("bucket_edges", "buckets"), [(pagerank.BUCKET_EDGES, pagerank.LEAST_BUCKETS), (1000, 13)])
+def test_buckets_follow_the_edges(strict, monkeypatch, bucket_edges, buckets):
+    plans, next_ranks = [], pagerank.next_ranks
+
+    def watched(*args):
+        ranks = next_ranks(*args)
+        plans.append(ranks._jdf.queryExecution().executedPlan().toString())
+        return ranks
+
+    monkeypatch.setattr(pagerank, "next_ranks", watched)
+    monkeypatch.setattr(pagerank, "BUCKET_EDGES", bucket_edges)
+    before = strict.conf.get("spark.sql.shuffle.partitions")
+    strict.conf.set("spark.sql.shuffle.partitions", "20")
+    try:
+        pagerank.weighted_pagerank(risk.log_weights(graph.symmetric_edges(hub_graph(strict, 3000))), "w_base", tolerance=0.1)
+    finally:
+        strict.conf.set("spark.sql.shuffle.partitions", before)
+    for plan in plans:
+        join, scan = plan.index("SortMergeJoin"), plan.index("rank_edges_")
+        assert join < scan and "Exchange" not in plan[join:scan]
+        assert f"SelectedBucketsCount: {buckets} out of {buckets}" in plan
